@@ -49,14 +49,13 @@ def undecodable_images(images: DataFrame) -> DataFrame:
     return flagged.filter(F.col("reason").isNotNull())
 
 
-def detection_summary(runs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per image: distinct class names of its latest successful run(s) and their number.
+def named_successful_runs(runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per (image, run time) of successful runs: smallest message id and class names.
 
-    Failed runs (error set) are ignored. Ties on the latest ``run_at`` are merged.
-    The plan explodes distinct class ids (bounded by the class vocabulary per
-    run), names them through the broadcast class table, collects names per
-    (image, run) and then keeps the latest run per image with ``max_by``, all as
-    partial aggregates.
+    Failed runs (error set) are ignored. Distinct class ids are exploded (at
+    most one row per class and run), named through the broadcast class table
+    (ids without a name drop out), and collected per (image, run time); a run
+    without boxes gives an empty name set.
     """
     ok = runs.filter(F.col("error").isNull()).select(
         "image_path", "message_id", "run_at", F.array_distinct("class_ids").alias("ids")
@@ -64,22 +63,49 @@ def detection_summary(runs: DataFrame, classes: DataFrame) -> DataFrame:
     boxes = ok.select("image_path", "message_id", "run_at", F.explode_outer("ids").alias("class_id"))
     names = bounded_broadcast(classes.select("class_id", "class_name"), MAX_CLASSES)
     named = boxes.join(names, "class_id", "left")
-    per_run = named.groupBy("image_path", "run_at").agg(
+    return named.groupBy("image_path", "run_at").agg(
         F.min("message_id").alias("message_id"),
         F.collect_set("class_name").alias("names"),
     )
-    latest = per_run.groupBy("image_path").agg(
-        F.max_by(F.struct("message_id", "names"), "run_at").alias("r")
+
+
+def latest_runs(per_run: DataFrame) -> DataFrame:
+    """Per image, the latest run time's smallest message id and merged names.
+
+    Rows sharing (image, run time) are merged first, so inputs may repeat a
+    run (for example a stored state plus new runs). Both steps are partial
+    aggregates.
+    """
+    merged = per_run.groupBy("image_path", "run_at").agg(
+        F.min("message_id").alias("message_id"),
+        F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"),
     )
-    objects = F.array_sort(F.col("r.names"))
+    latest = merged.groupBy("image_path").agg(
+        F.max_by(F.struct("run_at", "message_id", "names"), "run_at").alias("r")
+    )
+    return latest.select("image_path", "r.run_at", "r.message_id", "r.names")
+
+
+def summarize(latest: DataFrame) -> DataFrame:
+    """``image_path, message_id, detected_objects, object_count`` with names sorted."""
+    objects = F.array_sort(F.col("names"))
     return latest.select(
         "image_path",
-        F.col("r.message_id").alias("message_id"),
+        "message_id",
         objects.alias("detected_objects"),
         F.size(objects).cast("int").alias("object_count"),
     )
 
 
+def detection_summary(runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per image: distinct class names of its latest successful run(s) and their number.
+
+    Ties on the latest run time are merged; names are sorted in code-point
+    order; three boxes of one class count once; no boxes gives ``[]`` and 0.
+    """
+    return summarize(latest_runs(named_successful_runs(runs, classes)))
+
+
 def enrich_fact(fact: DataFrame, detections: DataFrame) -> DataFrame:
     """Fact rows take the labels and count of the detection with their (id, path).
 

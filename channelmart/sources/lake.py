@@ -86,6 +86,18 @@ def lake_quarantine(landed: DataFrame) -> DataFrame:
     return quarantine(parse_files(json_files(current_versions(landed))))
 
 
+def tune_folder_listing(spark: SparkSession) -> None:
+    """Bound the tasks that list lake folders.
+
+    The lake holds one folder per (day, channel), many thousands of them.
+    Spark lists that many paths with a distributed job of one task per path;
+    capping the job at a few tasks per core keeps listing parallel (needed on
+    object stores) without thousands of tiny tasks.
+    """
+    cap = max(8, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cap))
+
+
 def with_lake_partitions(records: DataFrame) -> DataFrame:
     """Add the folder columns: UTC posting day and a copy of the channel name."""
     return records.withColumn("message_day", F.to_date("message_date")).withColumn(
@@ -93,14 +105,27 @@ def with_lake_partitions(records: DataFrame) -> DataFrame:
     )
 
 
-def write_lake(records: DataFrame, lake_dir: str, mode: str = "append") -> None:
+def write_lake(
+    records: DataFrame, lake_dir: str, mode: str = "append", files_per_folder: int = 1
+) -> None:
     """Write records as partitioned JSON Lines, keeping null fields and exact times.
 
-    ``mode="overwrite"`` together with dynamic partition overwrite replaces only
-    the partitions present in ``records``.
+    Rows are first hash-partitioned by their folder (and, with
+    ``files_per_folder > 1``, by a hash of the message id, so one hot
+    day-and-channel folder is written by several tasks), so each task writes
+    whole folders in parallel instead of every task opening a file in every
+    folder. ``mode="overwrite"`` uses dynamic partition overwrite: only the
+    folders present in ``records`` are replaced.
     """
+    spark = records.sparkSession
+    tune_folder_listing(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = with_lake_partitions(records.select(*RECORD_FIELDS))
+    keys = [F.col("message_day"), F.col("channel")]
+    if files_per_folder > 1:
+        keys.append(F.pmod(F.xxhash64("message_id"), F.lit(files_per_folder)))
     (
-        with_lake_partitions(records.select(*RECORD_FIELDS))
+        rows.repartition(parts, *keys)
         .write.mode(mode)
         .partitionBy(*LAKE_PARTITIONS)
         .option("ignoreNullFields", False)
@@ -116,6 +141,7 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     A missing lake folder reads as an empty lake.
     """
+    tune_folder_listing(spark)
     reader = spark.read.schema(LAKE_FILE).option("timestampFormat", LAKE_TIMESTAMP_FORMAT)
     try:
         df = reader.json(lake_dir)
