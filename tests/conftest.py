@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,3 +44,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture()
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
