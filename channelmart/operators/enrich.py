@@ -125,10 +125,10 @@ def enrich_fact(fact: DataFrame, detections: DataFrame) -> DataFrame:
     with_path = base.filter(_has_path())
     matched = with_path.join(dets, ["message_id", "image_path"], "left").select(
         *[c for c in base.columns],
-        F.coalesce(F.col("_objects"), F.lit(None).cast("array<string>")).alias("detected_objects"),
+        F.col("_objects").alias("detected_objects"),
         F.col("_count").cast("int").alias("object_count"),
     )
-    bypass = base.filter(~_has_path() | F.col("image_path").isNull()).select(
+    bypass = base.filter(F.col("image_path").isNull() | (F.col("image_path") == "")).select(
         *base.columns,
         F.lit(None).cast("array<string>").alias("detected_objects"),
         F.lit(None).cast("int").alias("object_count"),

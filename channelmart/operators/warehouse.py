@@ -116,8 +116,3 @@ def fct_from_dimensions(stg: DataFrame, channels: DataFrame, dates: DataFrame) -
         F.lit(None).cast("array<string>").alias("detected_objects"),
         F.lit(None).cast("int").alias("object_count"),
     ).select(*FACT_COLUMNS)
-
-
-def fct_from_raw(raw: DataFrame) -> DataFrame:
-    """Shortcut: the message fact straight from raw rows."""
-    return fct_messages(stg_messages(raw))
