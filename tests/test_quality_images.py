@@ -114,3 +114,17 @@ def test_orphan_images(spark, scale):
     want = sorted(p for p in files["image_path"] if p not in refs)
     got = sorted(r.image_path for r in images.orphan_images(spark, t).collect())
     assert got == want
+
+
+def test_image_folder_reader(spark, scratch_dir):
+    from channelmart.sources.images import read_image_folder
+
+    # Made-up image files in the collector's folder layout.
+    root = os.path.join(scratch_dir, "data", "raw", "images", "shop")
+    os.makedirs(root)
+    with open(os.path.join(root, "1_20240101_000000.jpg"), "wb") as f:
+        f.write(b"\xff\xd8\xff" + b"x" * 10)
+    with open(os.path.join(root, "2_20240101_000000.png"), "wb") as f:
+        f.write(b"\x89PNG\r\n\x1a\n")
+    got = {r.image_path: len(r.content) for r in read_image_folder(spark, os.path.join(scratch_dir, "data", "raw", "images")).collect()}
+    assert got == {"data/raw/images/shop/1_20240101_000000.jpg": 13, "data/raw/images/shop/2_20240101_000000.png": 8}
