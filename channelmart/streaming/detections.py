@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators import enrich
-from ..session import utc_session
+from ..session import bounded_broadcast, utc_session
 from .batches import BATCH_COLUMN, BatchTables
 
 STATE = StructType(
@@ -39,13 +39,16 @@ class DetectionMerger:
 
     def __call__(self, runs: DataFrame, batch_id: int) -> None:
         utc_session(self.spark)
-        fresh = enrich.latest_runs(enrich.named_successful_runs(runs, self.classes))
-        images = fresh.select("image_path")
-        stored = self._current(self.tables.before("detections", STATE, batch_id)).join(
-            images, "image_path", "left_semi"
-        )
-        merged = enrich.latest_runs(stored.unionByName(fresh))
-        self.tables.write(merged.select(*STATE.fieldNames()), "detections", batch_id)
+        fresh = enrich.latest_runs(enrich.named_successful_runs(runs, self.classes)).persist()
+        try:
+            images = bounded_broadcast(fresh.select("image_path"))
+            touched = self.tables.before("detections", STATE, batch_id).join(
+                images, "image_path", "left_semi"
+            )
+            merged = enrich.latest_runs(self._current(touched).unionByName(fresh))
+            self.tables.write(merged.select(*STATE.fieldNames()), "detections", batch_id)
+        finally:
+            fresh.unpersist()
 
     @staticmethod
     def _current(state: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.feed import with_channel_name
-from ..session import utc_session
+from ..session import bounded_broadcast, utc_session
 from .batches import BatchTables
 
 KEYS = ["channel_name", "id"]
@@ -56,9 +56,17 @@ class FeedDeduplicator:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         utc_session(self.spark)
-        emitted = self.tables.before("emitted", self._schema(rows), batch_id).select(*KEYS)
-        fresh = first_copies(rows).join(emitted, KEYS, "left_anti")
-        self.tables.write(fresh, "emitted", batch_id)
+        best = first_copies(rows).persist()
+        try:
+            keys = bounded_broadcast(best.select(*KEYS))
+            emitted = (
+                self.tables.before("emitted", self._schema(rows), batch_id)
+                .select(*KEYS)
+                .join(keys, KEYS, "left_semi")
+            )
+            self.tables.write(best.join(emitted, KEYS, "left_anti"), "emitted", batch_id)
+        finally:
+            best.unpersist()
 
     def _schema(self, rows: DataFrame) -> StructType:
         named = with_channel_name(rows).select(*OUTPUT_COLUMNS)

@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..operators import quality
 from ..plans import ingest
 from ..schemas import RECORD_FIELDS
-from ..session import utc_session
+from ..session import bounded_broadcast, utc_session
 from ..sources import lake
 from .batches import BatchTables
 
@@ -74,8 +74,14 @@ class IncrementalLoader:
         spark = self.spark
         utc_session(spark)
         first = arrivals.groupBy("path").agg(F.min(F.struct("modified_at", "content")).alias("v"))
-        first = first.select("path", "v.modified_at", "v.content")
-        seen = self.tables.before("seen_paths", SEEN, batch_id).select("path")
+        first = first.select("path", "v.modified_at", "v.content").persist()
+        # State lookups touch only this batch's keys: the batch side (bounded by the
+        # source's per-trigger limit) is broadcast into a scan of the state's key column.
+        seen = (
+            self.tables.before("seen_paths", SEEN, batch_id)
+            .select("path")
+            .join(bounded_broadcast(first.select("path")), "path", "left_semi")
+        )
         new = first.join(seen, "path", "left_anti").persist()
         try:
             self.tables.write(new.select("path", "modified_at"), "seen_paths", batch_id)
@@ -85,8 +91,12 @@ class IncrementalLoader:
             loaded = ingest.read_raw(spark, self.raw_dir, with_load=True).filter(
                 F.col(ingest.LOAD_COLUMN) != self.load_label(batch_id)
             )
+            batch_ids = records.select("message_id").filter(F.col("message_id").isNotNull()).distinct()
+            known = loaded.select("message_id").join(
+                bounded_broadcast(batch_ids), "message_id", "left_semi"
+            )
             order = [F.col("modified_at"), F.col("path"), F.col("pos")]
-            accepted = quality.accept_new_records(records, loaded.select("message_id"), order)
+            accepted = quality.accept_new_records(records, known, order)
             rows = accepted.select(*RECORD_FIELDS).withColumn(
                 "loaded_at", F.localtimestamp()
             )
@@ -108,6 +118,7 @@ class IncrementalLoader:
             self.tables.write(_running_totals(prev_d, by_day, "message_day"), "daily_totals", batch_id)
         finally:
             new.unpersist()
+            first.unpersist()
 
     # Results -------------------------------------------------------------
 
