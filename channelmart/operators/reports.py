@@ -342,3 +342,13 @@ def posting_hour_profile(fact: DataFrame) -> DataFrame:
         calendar.iso_weekday(F.col("message_timestamp")).alias("day_of_week"),
         F.hour("message_timestamp").cast("int").alias("hour"),
     ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def channel_lifecycle(fact: DataFrame) -> DataFrame:
+    """Per channel: first and last posting day, days with posts, and messages."""
+    return fact.groupBy("channel_name").agg(
+        F.min("date_key").alias("first_day"),
+        F.max("date_key").alias("last_day"),
+        F.count_distinct("date_key").alias("active_days"),
+        F.count(F.lit(1)).alias("messages"),
+    )

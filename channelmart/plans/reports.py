@@ -185,3 +185,8 @@ def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 def approx_active_channels_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated posting channels per month."""
     return approx.approx_active_channels_monthly(_fact(spark, tables_dir))
+
+
+def channel_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last posting day, active days and messages per channel."""
+    return reports.channel_lifecycle(_fact(spark, tables_dir))

@@ -220,3 +220,9 @@ FROM (SELECT channel_category, unnest(detected_objects) AS object_name FROM enri
       WHERE len(detected_objects) > 0)
 GROUP BY 1, 2
 """
+
+CHANNEL_LIFECYCLE_SQL = _BASE + """
+SELECT channel_name, min(date_key) AS first_day, max(date_key) AS last_day,
+       count(DISTINCT date_key) AS active_days, count(*) AS messages
+FROM fct GROUP BY 1
+"""

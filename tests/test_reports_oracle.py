@@ -33,6 +33,7 @@ CASES = [
     (reports.engagement_monthly, sql.ENGAGEMENT_MONTHLY_SQL, True),
     (reports.top_viewed_messages, sql.TOP_VIEWED_SQL, True),
     (reports.posting_hour_profile, sql.POSTING_HOUR_SQL, False),
+    (reports.channel_lifecycle, sql.CHANNEL_LIFECYCLE_SQL, False),
     (images.detection_summary, sql.DETECTION_SUMMARY_SQL, False),
     (reports.channel_visuals, sql.CHANNEL_VISUALS_SQL, True),
     (reports.visual_stats_by_channel, sql.VISUAL_STATS_BY_CHANNEL_SQL, True),
