@@ -136,6 +136,12 @@ def write_lake(
     )
 
 
+def is_missing_path(exc: Exception) -> bool:
+    """True when a read failed only because its folder does not exist yet."""
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
+
 def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Read the lake back: ``message_day`` plus the eight record fields.
 
@@ -146,7 +152,7 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     try:
         df = reader.json(lake_dir)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not is_missing_path(exc):
             raise
         df = spark.createDataFrame([], LAKE_FILE)
     return df.select("message_day", *RECORD_FIELDS)
