@@ -151,3 +151,22 @@ def test_checks(golden, spark):
     assert quality.check_unique(raw).count() == 0
     nn = {r.column_name: r.failures for r in quality.check_not_null(raw).collect()}
     assert nn == {"message_id": 0, "channel_name": 0, "message_date": 1}
+
+
+def test_dashboard_forms(golden):
+    _, _, fact, _, enriched = golden
+    dash = reports.channel_visuals_dashboard(enriched)
+    assert dash.columns == ["channel_category", "total_objects", "avg_objects", "messages_with_images"]
+    assert [tuple(r) for r in dash.collect()] == [tuple(r) for r in reports.channel_visuals(enriched).collect()]
+    with pytest.raises(ValueError):
+        reports.top_products_labeled(fact, 4)
+    with pytest.raises(ValueError):
+        reports.top_products_labeled(fact, 21)
+
+
+def test_keyword_rules(golden):
+    _, _, fact, _, _ = golden
+    kept = {r.message_text for r in reports.keyword_filter(fact).collect()}
+    assert kept == {"Baby CREAM", "Baby CREAM\n", "New cosmetic", "Soft pillow"}
+    mentions = {r.keyword: (r.messages, r.channels) for r in reports.keyword_mentions(fact).collect()}
+    assert mentions == {"pill": (1, 1), "cream": (3, 2), "drug": (0, 0), "medicine": (0, 0), "cosmetic": (1, 1)}
