@@ -22,10 +22,37 @@ from ..schemas import LAKE_FILE, RECORD_FIELDS
 #: Timestamp text written into lake records: microseconds and the zone offset.
 LAKE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
+#: Folder under which the collector lands message files, relative to the project root.
+LANDING_ROOT = "data/raw/messages/"
+
 #: Partition folders of the lake, outermost first.
 LAKE_PARTITIONS = ("message_day", "channel")
 
 
+def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed ``*.json`` files under ``folder`` as ``(path, modified_at, content)``.
+
+    The bytes are read unchanged (no decoding), so the scan and the quarantine
+    apply to the folder exactly as to a landed-files table. ``path`` is made
+    relative to the project root when it contains ``data/raw/messages/``.
+    Spark's file listing treats names starting with ``_`` or ``.`` as hidden
+    and produces no rows for zero-byte files, so a folder scan never sees
+    those two kinds of file.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.json")
+        .load(folder)
+    )
+    relative = F.regexp_extract("path", "(" + LANDING_ROOT + ".*)$", 1)
+    return files.select(
+        F.when(relative != "", relative).otherwise(F.col("path")).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+
+
 def current_versions(landed: DataFrame) -> DataFrame:
     """One row per path: its latest write ``(path, modified_at, content)``.
 

@@ -139,6 +139,35 @@ class IncrementalLoader:
         return self.tables.latest_version("daily_totals", DAILY_TOTALS)
 
 
+#: Schema of Spark's binary file source.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def stream_landed_folder(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Newly landed ``*.json`` files under ``folder`` as a stream of ``(path, modified_at, content)``.
+
+    The file source takes files in modification-time order, at most
+    ``files_per_trigger`` per micro-batch, which bounds each batch. It sees
+    each file name once: a file rewritten under the same name is not read
+    again, as the load requires. Paths are made relative to the project root
+    as in ``sources.lake.read_landed_folder``.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.json")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(folder)
+    )
+    relative = F.regexp_extract("path", "(" + lake.LANDING_ROOT + ".*)$", 1)
+    return files.select(
+        F.when(relative != "", relative).otherwise(F.col("path")).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+
+
 def start_incremental_load(
     arrivals: DataFrame, loader: IncrementalLoader, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:

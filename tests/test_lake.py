@@ -118,3 +118,25 @@ def test_lake_write_round_trip(spark, sf001, scratch_dir):
     assert first and all(
         all(c.startswith("channel=") for c in os.listdir(f"{scratch_dir}/lake/{d}")) for d in first
     )
+
+
+def test_landed_folder_reads_like_the_table(spark, scratch_dir):
+    # Made-up landed files in the collector's folder layout.
+    rec = {"message_id": 5, "channel_name": "shop", "message_date": "2024-01-01T10:00:00+00:00",
+           "message_text": "Baby cream", "has_media": False, "image_path": None, "views": 3, "forwards": 0}
+    root = os.path.join(scratch_dir, "data", "raw", "messages")
+    folder = os.path.join(root, "2024-01-01", "shop")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "message_5.json"), "w") as f:
+        json.dump(rec, f, indent=2)
+    with open(os.path.join(folder, "message_6.json"), "w") as f:
+        f.write('{"message_id": 6')
+    with open(os.path.join(folder, "message_7.json.tmp"), "w") as f:
+        json.dump(rec, f)
+    landed = lake.read_landed_folder(spark, root)
+    paths = sorted(r.path for r in landed.collect())
+    assert paths == ["data/raw/messages/2024-01-01/shop/message_5.json", "data/raw/messages/2024-01-01/shop/message_6.json"]
+    rows = lake.lake_scan(landed).collect()
+    assert [(r.path.rsplit("/", 1)[-1], r.message_id, r.views) for r in rows] == [("message_5.json", 5, 3)]
+    bad = [(r.path.rsplit("/", 1)[-1], r.reason) for r in lake.lake_quarantine(landed).collect()]
+    assert bad == [("message_6.json", "malformed")]

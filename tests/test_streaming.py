@@ -89,3 +89,39 @@ def test_feed_dedup(spark, sf001, scratch_dir):
     a = got.set_index(["channel_name", "id"])["fetched_at"].sort_index()
     b = want.set_index(["channel_name", "id"])["fetched_at"].sort_index()
     assert (pd.to_datetime(a.values) == pd.to_datetime(b.values)).all()
+
+
+def test_incremental_load_from_a_landing_folder(spark, scratch_dir):
+    import json
+
+    from channelmart.streaming.load import stream_landed_folder
+
+    # Made-up landed messages written by the collector in two rounds.
+    root = os.path.join(scratch_dir, "data", "raw", "messages")
+
+    def land(day, channel, mid, text):
+        folder = os.path.join(root, day, channel)
+        os.makedirs(folder, exist_ok=True)
+        rec = {"message_id": mid, "channel_name": channel, "message_date": f"{day}T08:00:00+00:00",
+               "message_text": text, "has_media": False, "image_path": None, "views": 1, "forwards": 0}
+        with open(os.path.join(folder, f"message_{mid}.json"), "w") as f:
+            json.dump(rec, f, indent=2)
+
+    land("2024-01-01", "shop", 1, "Baby cream")
+    land("2024-01-01", "shop", 2, "Pills")
+    with open(os.path.join(root, "2024-01-01", "shop", "message_3.json"), "w") as f:
+        f.write("{")
+    raw_dir = f"{scratch_dir}/raw"
+    ingest.create_raw_table(spark, raw_dir)
+    loader = IncrementalLoader(spark, raw_dir, f"{scratch_dir}/state")
+    stream = stream_landed_folder(spark, root, files_per_trigger=2)
+    start_incremental_load(stream, loader, f"{scratch_dir}/ckpt").awaitTermination()
+    assert sorted(r.message_id for r in loader.appended().collect()) == [1, 2]
+    assert [r.path.rsplit("/", 1)[-1] for r in loader.quarantined().collect()] == ["message_3.json"]
+    land("2023-06-01", "clinic", 4, "Old post")  # a backfilled, months-old message
+    land("2024-01-01", "shop", 1, "Baby cream, edited")  # rewritten under the same name
+    start_incremental_load(stream, loader, f"{scratch_dir}/ckpt").awaitTermination()
+    rows = {r.message_id: r.message_text for r in loader.appended().collect()}
+    assert rows == {1: "Baby cream", 2: "Pills", 4: "Old post"}
+    totals = {r.channel_name: r.messages for r in loader.channel_totals().collect()}
+    assert totals == {"shop": 2, "clinic": 1}
