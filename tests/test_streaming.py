@@ -68,6 +68,9 @@ def test_incremental_load(spark, sf001, scratch_dir):
     totals = {r.channel_name: r.messages for r in loader.channel_totals().collect()}
     counts = {r.channel_name: r["count"] for r in appended.groupBy("channel_name").count().collect()}
     assert totals == counts
+    daily = {r.message_day: r.messages for r in loader.daily_totals().collect()}
+    per_day = appended.filter(F.col("message_date").isNotNull()).groupBy(F.to_date("message_date").alias("d")).count()
+    assert daily == {r.d: r["count"] for r in per_day.collect()}
     bad = lake.quarantine(lake.parse_files(lake.json_files(first_versions)))
     assert loader.quarantined().exceptAll(bad).count() == 0
     assert bad.exceptAll(loader.quarantined()).count() == 0
