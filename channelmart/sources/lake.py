@@ -25,6 +25,11 @@ LAKE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 #: Folder under which the collector lands message files, relative to the project root.
 LANDING_ROOT = "data/raw/messages/"
 
+#: Columns of lake records as read back: the folder day, then the record fields.
+LAKE_COLUMNS = ["message_day", "channel_name", "message_id"] + [
+    c for c in RECORD_FIELDS if c not in ("message_id", "channel_name")
+]
+
 #: Partition folders of the lake, outermost first.
 LAKE_PARTITIONS = ("message_day", "channel")
 
@@ -182,4 +187,4 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
         if not is_missing_path(exc):
             raise
         df = spark.createDataFrame([], LAKE_FILE)
-    return df.select("message_day", *RECORD_FIELDS)
+    return df.select(*LAKE_COLUMNS)
