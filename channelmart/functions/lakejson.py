@@ -21,30 +21,24 @@ UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 BLANK_PATTERN = r"^[ \t\n\r\x0b\x0c]*$"
 
 
-def file_status(content: Column) -> Column:
-    """``'ok'``, ``'empty'`` (no non-white-space byte) or ``'malformed'`` for a file's bytes."""
-    text = content.cast("string")
-    wrapped_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    wrapped_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return (
-        F.when(~F.is_valid_utf8(text), F.lit("malformed"))
-        .when(F.regexp_like(text, F.lit(BLANK_PATTERN)), F.lit("empty"))
-        .when(F.substring(content, 1, 3) == F.lit(UTF8_BOM), F.lit("malformed"))
-        .when(wrapped_array.isNull() | wrapped_object.isNull(), F.lit("malformed"))
-        .when(F.size(file_objects(content)) > 0, F.lit("ok"))
-        .otherwise(F.lit("malformed"))
-    )
+def wrapped_as_array(content: Column) -> Column:
+    """The file text parsed as ``[text]``: a variant, null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), content.cast("string"), F.lit("]")))
+
 
+def single_value(content: Column) -> Column:
+    """True when the text, wrapped as ``{"v": text}``, is valid JSON."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), content.cast("string"), F.lit("}"))).isNotNull()
 
-def file_objects(content: Column) -> Column:
-    """The file's JSON objects as ``array<map<string, variant>>``.
+
+def file_objects(wrapped: Column) -> Column:
+    """The file's JSON objects as ``array<map<string, variant>>``, from ``wrapped_as_array``.
 
     An object gives a one-element array; an array of objects gives its elements.
     Scalars, empty arrays and arrays holding a non-object give null.
     """
-    value = F.try_parse_json(F.concat(F.lit("["), content.cast("string"), F.lit("]")))
-    as_object = F.try_variant_get(value, "$[0]", "map<string,variant>")
-    as_array = F.try_variant_get(value, "$[0]", "array<variant>")
+    as_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
+    as_array = F.try_variant_get(wrapped, "$[0]", "array<variant>")
     elements = F.transform(as_array, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
     from_array = F.when(
         (F.size(elements) > 0) & F.forall(elements, lambda m: m.isNotNull()), elements
@@ -52,6 +46,24 @@ def file_objects(content: Column) -> Column:
     return F.when(as_object.isNotNull(), F.array(as_object)).otherwise(from_array)
 
 
+def file_status(content: Column, wrapped: Column, single: Column, objects: Column) -> Column:
+    """``'ok'``, ``'empty'`` (no non-white-space byte) or ``'malformed'``.
+
+    ``wrapped``, ``single`` and ``objects`` are the columns computed by
+    ``wrapped_as_array``, ``single_value`` and ``file_objects``, so each file
+    is parsed once.
+    """
+    text = content.cast("string")
+    return (
+        F.when(~F.is_valid_utf8(text), F.lit("malformed"))
+        .when(F.regexp_like(text, F.lit(BLANK_PATTERN)), F.lit("empty"))
+        .when(F.substring(content, 1, 3) == F.lit(UTF8_BOM), F.lit("malformed"))
+        .when(wrapped.isNull() | ~single, F.lit("malformed"))
+        .when(F.size(objects) > 0, F.lit("ok"))
+        .otherwise(F.lit("malformed"))
+    )
+
+
 def record_fields(obj: Column) -> list[Column]:
     """The eight typed record fields of one parsed object.
 

@@ -58,39 +58,66 @@ def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def current_versions(landed: DataFrame) -> DataFrame:
-    """One row per path: its latest write ``(path, modified_at, content)``.
+def current_versions(files: DataFrame) -> DataFrame:
+    """One row per path: its latest write, with all of that write's columns.
 
     An aggregate rather than a window, so partial aggregation runs before the
     shuffle. Writes equal in path and time are copies, so the pick is exact.
     """
-    latest = F.max(F.struct("modified_at", "content")).alias("v")
-    return landed.groupBy("path").agg(latest).select("path", "v.modified_at", "v.content")
+    rest = [c for c in files.columns if c not in ("path", "modified_at")]
+    latest = F.max(F.struct("modified_at", *rest)).alias("v")
+    return files.groupBy("path").agg(latest).select("path", "v.*")
 
 
-def json_files(current: DataFrame) -> DataFrame:
+def json_files(files: DataFrame) -> DataFrame:
     """Keep the files whose name ends in ``.json``."""
-    return current.filter(F.endswith(F.col("path"), F.lit(".json")))
+    return files.filter(F.endswith(F.col("path"), F.lit(".json")))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Classify and parse each file: ``path, modified_at, status, objects``."""
-    return files.select(
+    """Classify and parse each file: ``path, modified_at, status, records``.
+
+    ``records`` holds one typed struct per JSON object (its ``keys`` and the
+    eight record fields), so what travels on is compact typed data, not the
+    file's text. The parse runs in its own projection, once per file, and the
+    status and fields are read from its result.
+    """
+    content = F.col("content")
+    parsed = files.select(
+        "path",
+        "modified_at",
+        "content",
+        lakejson.wrapped_as_array(content).alias("_wrapped"),
+        lakejson.single_value(content).alias("_single"),
+    ).select(
         "path",
         "modified_at",
-        lakejson.file_status(F.col("content")).alias("status"),
-        lakejson.file_objects(F.col("content")).alias("objects"),
+        "content",
+        "_wrapped",
+        "_single",
+        lakejson.file_objects(F.col("_wrapped")).alias("_objects"),
+    )
+    typed = F.transform(
+        "_objects", lambda o: F.struct(F.map_keys(o).alias("keys"), *lakejson.record_fields(o))
+    )
+    return parsed.select(
+        "path",
+        "modified_at",
+        lakejson.file_status(content, F.col("_wrapped"), F.col("_single"), F.col("_objects")).alias(
+            "status"
+        ),
+        typed.alias("records"),
     )
 
 
 def scan_records(parsed: DataFrame) -> DataFrame:
-    """Typed records of the valid files: ``path, pos`` and the eight record fields.
+    """Typed records of the valid files: ``path, modified_at, pos`` and the eight fields.
 
     ``pos`` is the element index within an array file (0 for an object file).
     """
     good = parsed.filter(F.col("status") == "ok")
-    exploded = good.select("path", "modified_at", F.posexplode("objects").alias("pos", "obj"))
-    return exploded.select("path", "modified_at", "pos", *lakejson.record_fields(F.col("obj")))
+    exploded = good.select("path", "modified_at", F.posexplode("records").alias("pos", "r"))
+    return exploded.select("path", "modified_at", "pos", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -103,19 +130,27 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def object_keys(parsed: DataFrame) -> DataFrame:
     """The keys of every record object: ``path, pos, keys``."""
     good = parsed.filter(F.col("status") == "ok")
-    exploded = good.select("path", F.posexplode("objects").alias("pos", "obj"))
-    return exploded.select("path", "pos", F.map_keys("obj").alias("keys"))
+    exploded = good.select("path", F.posexplode("records").alias("pos", "r"))
+    return exploded.select("path", "pos", F.col("r.keys").alias("keys"))
+
+
+def current_parsed(landed: DataFrame) -> DataFrame:
+    """Parsed latest version of every ``.json`` path.
+
+    Files are parsed where they are read and only the parsed result is
+    shuffled to pick each path's latest write.
+    """
+    return current_versions(parse_files(json_files(landed)))
 
 
 def lake_scan(landed: DataFrame) -> DataFrame:
     """Records of the current landed files: ``path`` plus the eight record fields."""
-    records = scan_records(parse_files(json_files(current_versions(landed))))
-    return records.select("path", *RECORD_FIELDS)
+    return scan_records(current_parsed(landed)).select("path", *RECORD_FIELDS)
 
 
 def lake_quarantine(landed: DataFrame) -> DataFrame:
     """Current ``.json`` files that the scan rejects, with the reason."""
-    return quarantine(parse_files(json_files(current_versions(landed))))
+    return quarantine(current_parsed(landed))
 
 
 def tune_folder_listing(spark: SparkSession) -> None:
