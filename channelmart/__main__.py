@@ -30,7 +30,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables_dir:
         parser.error(f"give a job ({', '.join(sorted(JOBS))}) and a tables folder")
-    spark = SparkSession.builder.appName(f"channelmart-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"channelmart-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").format(args.format).save(args.out)
