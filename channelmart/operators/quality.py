@@ -84,24 +84,34 @@ def load_conflicts(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
     return flagged.select(*cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def accept_new_records(batch: DataFrame, existing_ids: DataFrame, order: Sequence) -> DataFrame:
-    """Batch records that may be appended: id and channel set, id not yet loaded,
-    and one record per id, the first by ``order`` (a list of sort columns).
-
-    The pick per id is a grouped ``min`` over a struct of the sort keys and the
-    record, so a hot id is reduced by partial aggregation.
+def accept_new_records(
+    batch: DataFrame,
+    existing: DataFrame,
+    order: Sequence,
+    key: Sequence[str] = ("message_id",),
+) -> DataFrame:
+    """Batch records that may be appended: key and channel set, key not yet
+    loaded, and one record per key, the first by ``order`` (sort columns).
+
+    ``key`` defaults to the message id alone, the raw table's declared key;
+    ids are unique only within a channel, so feeds that reuse ids pass
+    ``("channel_name", "message_id")``. The pick per key is a grouped ``min``
+    over a struct of the sort keys and the record, so a hot key is reduced by
+    partial aggregation.
     """
-    loaded = existing_ids.select("message_id").filter(F.col("message_id").isNotNull()).distinct()
-    candidates = batch.filter(
-        F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
-    ).join(loaded, "message_id", "left_anti")
-    keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    rest = [c for c in candidates.columns if c != "message_id"]
+    key = list(key)
+    loaded = existing.select(*key).dropna().distinct()
+    present = F.col("channel_name").isNotNull()
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    candidates = batch.filter(present).join(loaded, key, "left_anti")
+    sort_keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    rest = [c for c in candidates.columns if c not in key]
     ordered = candidates.select(
-        "message_id", F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *rest).alias("s")
+        *key, F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], *rest).alias("s")
     )
-    best = ordered.groupBy("message_id").agg(F.min("s").alias("s"))
-    return best.select("message_id", *[F.col(f"s.{c}").alias(c) for c in rest])
+    best = ordered.groupBy(*key).agg(F.min("s").alias("s"))
+    return best.select(*key, *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
 def message_id_collisions(stg: DataFrame) -> DataFrame:
