@@ -79,27 +79,37 @@ def orphan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.orphan_images(images, raw, landed)
 
 
-def candidate_images(fact: DataFrame, images: DataFrame) -> DataFrame:
+def candidate_images(
+    fact: DataFrame, images: DataFrame, already_run: DataFrame | None = None
+) -> DataFrame:
     """Stored files of candidate images: ``image_path, message_id, content``.
 
-    One row per distinct path, with the smallest candidate message id. The
-    candidate paths are broadcast when their checked count allows, so the
-    image bytes are filtered where they are read instead of being shuffled.
+    One row per distinct path, with the smallest candidate message id. Paths
+    in ``already_run`` (earlier detector output) are skipped, so a rerun only
+    labels new images. The candidate paths are broadcast when their checked
+    count allows, so the image bytes are filtered where they are read instead
+    of being shuffled.
     """
     paths = (
         enrich.image_candidates(fact)
         .groupBy("image_path")
         .agg(F.min("message_id").alias("message_id"))
     )
+    if already_run is not None:
+        paths = paths.join(already_run.select("image_path").distinct(), "image_path", "left_anti")
     return images.select("image_path", "content").join(bounded_broadcast(paths), "image_path")
 
 
 def run_detector(
-    spark: SparkSession, tables_dir: str, factory: detect.DetectorFactory
+    spark: SparkSession,
+    tables_dir: str,
+    factory: detect.DetectorFactory,
+    already_run: DataFrame | None = None,
 ) -> DataFrame:
-    """Detector runs over every stored candidate image of the fact."""
+    """Detector runs over every stored candidate image of the fact (less ``already_run``)."""
     images = read_table(utc_session(spark), tables_dir, "image_files")
-    return detect.detect_objects(candidate_images(_fact(spark, tables_dir), images), factory)
+    candidates = candidate_images(_fact(spark, tables_dir), images, already_run)
+    return detect.detect_objects(candidates, factory)
 
 
 def image_enrichment(

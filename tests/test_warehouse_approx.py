@@ -90,3 +90,29 @@ def test_approx_top_products_within_bounds(spark, scale):
     for text, c in counts.items():
         if c > tenth + 0.002 * n:
             assert text in got
+
+
+def test_refresh_applies_kept_detections(spark, sf0001, scratch_dir):
+    from channelmart.operators import enrich
+
+    raw = spark.read.parquet(f"{sf0001}/raw_messages.parquet")
+    runs = spark.read.parquet(f"{sf0001}/detector_output.parquet")
+    classes = spark.read.parquet(f"{sf0001}/object_classes.parquet")
+    dets = enrich.detection_summary(runs, classes)
+    paths = warehouse.refresh(spark, raw, f"{scratch_dir}/wh", detections=dets)
+    fact = spark.read.parquet(paths["fct_messages"])
+    want = enrich.enrich_fact(reports.fct_messages(spark, sf0001), dets)
+    assert _same(fact.select(*want.columns), want)
+    assert fact.filter(F.col("object_count").isNotNull()).count() > 0
+
+
+def test_detector_skips_images_already_run(spark, sf0001):
+    from channelmart.plans import images
+
+    def detector():
+        return lambda content: []
+
+    first = images.run_detector(spark, sf0001, detector)
+    assert first.count() > 0
+    again = images.run_detector(spark, sf0001, detector, already_run=first)
+    assert again.count() == 0
