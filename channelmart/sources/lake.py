@@ -12,12 +12,16 @@ Two layouts are handled:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import lakejson
-from ..schemas import LAKE_FILE, RECORD_FIELDS
+from ..schemas import LAKE_FILE, LANDED_FILE, RECORD_FIELDS
+
+log = logging.getLogger(__name__)
 
 #: Timestamp text written into lake records: microseconds and the zone offset.
 LAKE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -44,12 +48,18 @@ def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     and produces no rows for zero-byte files, so a folder scan never sees
     those two kinds of file.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .load(folder)
-    )
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.json")
+            .load(folder)
+        )
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        log.warning("landing folder %s does not exist; reading no files", folder)
+        return spark.createDataFrame([], LANDED_FILE)
     relative = F.regexp_extract("path", "(" + LANDING_ROOT + ".*)$", 1)
     return files.select(
         F.when(relative != "", relative).otherwise(F.col("path")).alias("path"),
@@ -221,5 +231,6 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     except AnalysisException as exc:
         if not is_missing_path(exc):
             raise
+        log.warning("lake folder %s does not exist; reading an empty lake", lake_dir)
         df = spark.createDataFrame([], LAKE_FILE)
     return df.select(*LAKE_COLUMNS)

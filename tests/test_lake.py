@@ -140,3 +140,9 @@ def test_landed_folder_reads_like_the_table(spark, scratch_dir):
     assert [(r.path.rsplit("/", 1)[-1], r.message_id, r.views) for r in rows] == [("message_5.json", 5, 3)]
     bad = [(r.path.rsplit("/", 1)[-1], r.reason) for r in lake.lake_quarantine(landed).collect()]
     assert bad == [("message_6.json", "malformed")]
+
+
+def test_missing_folders_read_as_empty(spark, scratch_dir):
+    landed = lake.read_landed_folder(spark, f"{scratch_dir}/nowhere")
+    assert landed.count() == 0 and lake.lake_scan(landed).count() == 0
+    assert lake.read_lake(spark, f"{scratch_dir}/no-lake").count() == 0
