@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "load_conflicts": quality.load_conflicts,
     "message_id_collisions": quality.message_id_collisions,
     "warehouse_invariants": quality.warehouse_invariants,
+    "load_lag_by_channel": quality.load_lag_by_channel,
     "stg_messages": reports.stg_messages,
     "dim_channels": reports.dim_channels,
     "dim_dates": reports.dim_dates,

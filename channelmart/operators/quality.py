@@ -127,3 +127,37 @@ def message_id_collisions(stg: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"),
     )
     return per_id.filter(F.col("channel_count") >= 2)
+
+
+#: Offset of the load clock: ``loaded_at`` is a UTC+3 wall-clock time.
+LOAD_CLOCK_OFFSET_HOURS = 3
+
+#: Lag, in hours, beyond which a row counts as loaded late (30 days).
+LATE_AFTER_HOURS = 720
+
+
+def load_lag_by_channel(
+    raw: DataFrame,
+    clock_offset_hours: int = LOAD_CLOCK_OFFSET_HOURS,
+    late_after_hours: int = LATE_AFTER_HOURS,
+) -> DataFrame:
+    """How long messages took to reach the raw table, per channel.
+
+    ``loaded_at`` is a wall-clock time ``clock_offset_hours`` ahead of UTC, so
+    its instant is that wall clock read as UTC minus the offset (the session
+    time zone is UTC). Lag is that instant minus ``message_date``, in
+    fractional hours (negative when the clocks disagree); backfilled months-old
+    messages show as large lags and count in ``late_rows``.
+    """
+    micros_per_hour = 3_600_000_000
+    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp")) - clock_offset_hours * micros_per_hour
+    lag = (loaded - F.unix_micros("message_date")) / F.lit(float(micros_per_hour))
+    rows = raw.filter(F.col("channel_name").isNotNull() & F.col("message_date").isNotNull()).select(
+        "channel_name", lag.alias("lag_hours")
+    )
+    return rows.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("lag_hours").alias("avg_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.count_if(F.col("lag_hours") > late_after_hours).alias("late_rows"),
+    )

@@ -97,3 +97,8 @@ def warehouse_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("side") == "right", F.col("v"))).alias("right_value"),
     )
     return checks.withColumn("passed", F.col("left_value") == F.col("right_value"))
+
+
+def load_lag_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: rows, mean and largest posting-to-load lag in hours, and late rows."""
+    return quality.load_lag_by_channel(_raw(spark, tables_dir))

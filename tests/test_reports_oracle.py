@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from channelmart.plans import images, reports
+from channelmart.plans import images, quality, reports
+from channelmart.plans import quality_sql
 from channelmart.plans import reports_sql as sql
 
 from .oracle import assert_same_rows, duck
@@ -34,6 +35,7 @@ CASES = [
     (reports.top_viewed_messages, sql.TOP_VIEWED_SQL, True),
     (reports.posting_hour_profile, sql.POSTING_HOUR_SQL, False),
     (reports.channel_lifecycle, sql.CHANNEL_LIFECYCLE_SQL, False),
+    (quality.load_lag_by_channel, quality_sql.LOAD_LAG_SQL, False),
     (images.detection_summary, sql.DETECTION_SUMMARY_SQL, False),
     (reports.channel_visuals, sql.CHANNEL_VISUALS_SQL, True),
     (reports.visual_stats_by_channel, sql.VISUAL_STATS_BY_CHANNEL_SQL, True),
