@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions import lakejson
 from ..schemas import LAKE_FILE, LANDED_FILE, RECORD_FIELDS
+from ..session import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -182,27 +183,44 @@ def with_lake_partitions(records: DataFrame) -> DataFrame:
     )
 
 
+#: Rows per lake file before a day-and-channel folder is split across tasks.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_lake(
-    records: DataFrame, lake_dir: str, mode: str = "append", files_per_folder: int = 1
+    records: DataFrame, lake_dir: str, mode: str = "append", rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Write records as partitioned JSON Lines, keeping null fields and exact times.
 
-    Rows are first hash-partitioned by their folder (and, with
-    ``files_per_folder > 1``, by a hash of the message id, so one hot
-    day-and-channel folder is written by several tasks), so each task writes
-    whole folders in parallel instead of every task opening a file in every
-    folder. ``mode="overwrite"`` uses dynamic partition overwrite: only the
+    Rows are hash-partitioned by their folder, so each task writes whole
+    folders in parallel instead of every task opening a file in every folder.
+    A hot folder (more than ``rows_per_file`` rows, for example one channel's
+    busiest day) is split by a hash of the message id over
+    ``ceil(rows / rows_per_file)`` tasks; the per-folder counts come from a
+    partial aggregate and only the hot folders, whose number is checked, are
+    broadcast. ``mode="overwrite"`` uses dynamic partition overwrite: only the
     folders present in ``records`` are replaced.
     """
     spark = records.sparkSession
     tune_folder_listing(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = with_lake_partitions(records.select(*RECORD_FIELDS))
-    keys = [F.col("message_day"), F.col("channel")]
-    if files_per_folder > 1:
-        keys.append(F.pmod(F.xxhash64("message_id"), F.lit(files_per_folder)))
+    sizes = rows.groupBy("message_day", "channel").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > rows_per_file).select(
+        F.col("message_day").alias("_day"),
+        F.col("channel").alias("_channel"),
+        F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int").alias("_files"),
+    )
+    hot = bounded_broadcast(hot)
+    split = rows.join(
+        hot,
+        F.col("message_day").eqNullSafe(F.col("_day")) & F.col("channel").eqNullSafe(F.col("_channel")),
+        "left",
+    )
+    salt = F.coalesce(F.pmod(F.xxhash64("message_id"), F.col("_files")), F.lit(0))
     (
-        rows.repartition(parts, *keys)
+        split.repartition(parts, F.col("message_day"), F.col("channel"), salt)
+        .select(*RECORD_FIELDS, *LAKE_PARTITIONS)
         .write.mode(mode)
         .partitionBy(*LAKE_PARTITIONS)
         .option("ignoreNullFields", False)

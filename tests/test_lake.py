@@ -146,3 +146,22 @@ def test_missing_folders_read_as_empty(spark, scratch_dir):
     landed = lake.read_landed_folder(spark, f"{scratch_dir}/nowhere")
     assert landed.count() == 0 and lake.lake_scan(landed).count() == 0
     assert lake.read_lake(spark, f"{scratch_dir}/no-lake").count() == 0
+
+
+def test_hot_folder_is_split_across_files(spark, scratch_dir):
+    import datetime as dt
+
+    # Made-up records: one busy channel-day and one quiet one.
+    day = dt.datetime(2024, 1, 1, 8)
+    rows = [(i, "busy", day, "t", False, None, 1, 0) for i in range(40)] + [(1, "quiet", day, "t", False, None, 1, 0)]
+    records = spark.createDataFrame(
+        rows,
+        "message_id long, channel_name string, message_date timestamp, message_text string, "
+        "has_media boolean, image_path string, views int, forwards int",
+    )
+    lake.write_lake(records, f"{scratch_dir}/lake", rows_per_file=10)
+    busy = os.listdir(f"{scratch_dir}/lake/message_day=2024-01-01/channel=busy")
+    quiet = os.listdir(f"{scratch_dir}/lake/message_day=2024-01-01/channel=quiet")
+    assert len([f for f in busy if f.endswith(".json")]) >= 2
+    assert len([f for f in quiet if f.endswith(".json")]) == 1
+    assert lake.read_lake(spark, f"{scratch_dir}/lake").count() == 41
