@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+from ..sources.lake import is_missing_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -32,8 +35,8 @@ class BatchTables:
         full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
         try:
             return self.spark.read.schema(full).parquet(self.path(table))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        except AnalysisException as exc:
+            if not is_missing_path(exc):
                 raise
             return self.spark.createDataFrame([], full)
 
