@@ -116,3 +116,21 @@ def test_detector_skips_images_already_run(spark, sf0001):
     assert first.count() > 0
     again = images.run_detector(spark, sf0001, detector, already_run=first)
     assert again.count() == 0
+
+
+@pytest.mark.parametrize(
+    "report", [reports.top_products, reports.trends_daily, reports.engagement_by_channel, reports.keyword_mentions]
+)
+def test_reports_read_a_stored_fact(spark, sf0001, scratch_dir, report):
+    built = warehouse.warehouse_refresh(spark, sf0001, f"{scratch_dir}/wh")
+    assert built.count() > 0
+    stored = report(spark, sf0001, fact_dir=f"{scratch_dir}/wh/fct_messages")
+    assert _same(stored, report(spark, sf0001))
+
+
+def test_visual_reports_read_a_stored_enriched_fact(spark, sf0001, scratch_dir):
+    from channelmart.plans import images
+
+    images.fct_enriched(spark, sf0001, out_dir=f"{scratch_dir}/en")
+    stored = reports.channel_visuals(spark, sf0001, fact_dir=f"{scratch_dir}/en/fct_messages")
+    assert _same(stored, reports.channel_visuals(spark, sf0001))
