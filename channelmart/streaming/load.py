@@ -57,15 +57,24 @@ class IncrementalLoader:
     """The ``foreachBatch`` body of the incremental load.
 
     ``raw_dir`` is the raw table (see ``plans.ingest``); this stream's loads go
-    to ``load_batch=<name>-<batch id>`` folders. ``state_dir`` holds the seen
+    to ``load_batch=<name>-<batch id>`` folders, stamped with the batch's time
+    on the load clock (``clock_offset_hours`` ahead of UTC). ``state_dir`` holds the seen
     paths, the quarantine and the running totals.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, state_dir: str, name: str = "stream"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        state_dir: str,
+        name: str = "stream",
+        clock_offset_hours: int = quality.LOAD_CLOCK_OFFSET_HOURS,
+    ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.tables = BatchTables(spark, state_dir)
         self.name = name
+        self.clock = f"{'+' if clock_offset_hours >= 0 else '-'}{abs(clock_offset_hours):02d}:00"
 
     def load_label(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"
@@ -97,9 +106,9 @@ class IncrementalLoader:
             )
             order = [F.col("modified_at"), F.col("path"), F.col("pos")]
             accepted = quality.accept_new_records(records, known, order)
-            rows = accepted.select(*RECORD_FIELDS).withColumn(
-                "loaded_at", F.localtimestamp()
-            )
+            # Stamped on the raw table's load clock: wall-clock time at its UTC offset.
+            stamp = F.convert_timezone(F.lit("UTC"), F.lit(self.clock), F.localtimestamp())
+            rows = accepted.select(*RECORD_FIELDS).withColumn("loaded_at", stamp)
             ingest.write_load(rows, self.raw_dir, self.load_label(batch_id))
             appended = ingest.read_raw(spark, self.raw_dir, with_load=True).filter(
                 F.col(ingest.LOAD_COLUMN) == self.load_label(batch_id)

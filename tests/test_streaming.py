@@ -128,3 +128,19 @@ def test_incremental_load_from_a_landing_folder(spark, scratch_dir):
     assert rows == {1: "Baby cream", 2: "Pills", 4: "Old post"}
     totals = {r.channel_name: r.messages for r in loader.channel_totals().collect()}
     assert totals == {"shop": 2, "clinic": 1}
+
+
+def test_stream_load_time_uses_the_load_clock(spark, sf0001, scratch_dir):
+    import datetime as dt
+
+    raw_dir = f"{scratch_dir}/raw"
+    ingest.create_raw_table(spark, raw_dir)
+    landed = spark.read.parquet(f"{sf0001}/landed_files.parquet")
+    loader = IncrementalLoader(spark, raw_dir, f"{scratch_dir}/state")
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stream = arrivals(spark, landed, "modified_at", f"{scratch_dir}/in", 2)
+    start_incremental_load(stream, loader, f"{scratch_dir}/ckpt").awaitTermination()
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamps = {r.loaded_at for r in loader.appended().select("loaded_at").distinct().collect()}
+    shift = dt.timedelta(hours=3)
+    assert stamps and all(start + shift - dt.timedelta(seconds=5) <= t <= end + shift for t in stamps)
