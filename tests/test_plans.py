@@ -73,3 +73,18 @@ def test_image_sizes_never_carry_bytes_into_the_join(spark, sf001):
         for line in block.splitlines():
             if line.startswith(("Input", "Output")):
                 assert "content" not in line, block
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from channelmart.session import bounded_broadcast
+
+    small = spark.range(3)
+
+    def hinted(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain("extended")
+        return "ResolvedHint" in buf.getvalue() and "broadcast" in buf.getvalue().lower()
+
+    assert hinted(bounded_broadcast(small, max_rows=3))
+    assert not hinted(bounded_broadcast(small, max_rows=2))
