@@ -12,6 +12,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from .jobs import JOBS
 
@@ -36,6 +37,10 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     df = JOBS[args.job](spark, args.tables_dir)
+    if args.out and args.format == "csv":
+        # CSV holds no nested values: arrays and structs are written as JSON text.
+        nested = {f.name for f in df.schema.fields if f.dataType.typeName() in ("array", "struct", "map")}
+        df = df.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in df.columns])
     if args.out:
         df.write.mode("overwrite").format(args.format).save(args.out)
     else:
