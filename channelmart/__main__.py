@@ -1,9 +1,13 @@
 """Run one job from the command line.
 
     python -m channelmart <job> <tables_dir> [--out <folder>] [--format parquet|json|csv]
+    python -m channelmart incremental_load --landing <folder> --raw <folder>
+        --state <folder> --checkpoint <folder> [--once]
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written to that folder. ``python -m channelmart --list`` lists the jobs.
+written to that folder. ``incremental_load`` streams newly landed files into
+the raw table until stopped (or, with ``--once``, loads what has landed and
+stops). ``python -m channelmart --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -25,10 +29,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--landing", help="incremental_load: folder the collector lands files in")
+    parser.add_argument("--raw", help="incremental_load: raw table folder")
+    parser.add_argument("--state", help="incremental_load: folder of the load's state tables")
+    parser.add_argument("--checkpoint", help="incremental_load: streaming checkpoint folder")
+    parser.add_argument("--once", action="store_true", help="incremental_load: load what has landed, then stop")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, "incremental_load"])))
         return 0
+    if args.job == "incremental_load":
+        return _incremental_load(parser, args)
     if args.job not in JOBS or not args.tables_dir:
         parser.error(f"give a job ({', '.join(sorted(JOBS))}) and a tables folder")
     spark = (
@@ -48,5 +59,23 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _incremental_load(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
+    from .plans import ingest
+    from .streaming.load import IncrementalLoader, start_incremental_load, stream_landed_folder
+
+    if not (args.landing and args.raw and args.state and args.checkpoint):
+        parser.error("incremental_load needs --landing, --raw, --state and --checkpoint")
+    spark = (
+        SparkSession.builder.appName("channelmart-incremental-load")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    ingest.create_raw_table(spark, args.raw)
+    loader = IncrementalLoader(spark, args.raw, args.state)
+    files = stream_landed_folder(spark, args.landing)
+    start_incremental_load(files, loader, args.checkpoint, available_now=args.once).awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

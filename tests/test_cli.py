@@ -10,7 +10,7 @@ from channelmart.jobs import JOBS
 
 def test_list(capsys):
     assert main(["--list"]) == 0
-    assert set(capsys.readouterr().out.split()) == set(JOBS)
+    assert set(capsys.readouterr().out.split()) == set(JOBS) | {"incremental_load"}
 
 
 def test_write_result(spark, sf0001, scratch_dir):
@@ -23,3 +23,21 @@ def test_csv_output_flattens_arrays(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "aliases")
     assert main(["channel_aliases", sf0001, "--out", out, "--format", "csv"]) == 0
     assert spark.read.csv(out).count() == JOBS["channel_aliases"](spark, sf0001).count()
+
+
+def test_incremental_load_once(spark, scratch_dir):
+    import json
+
+    from channelmart.plans import ingest
+
+    # A made-up landed message in the collector's layout.
+    folder = os.path.join(scratch_dir, "land", "data", "raw", "messages", "2024-01-01", "shop")
+    os.makedirs(folder)
+    rec = {"message_id": 9, "channel_name": "shop", "message_date": "2024-01-01T08:00:00+00:00",
+           "message_text": "Cream", "has_media": False, "image_path": None, "views": 2, "forwards": 0}
+    with open(os.path.join(folder, "message_9.json"), "w") as f:
+        json.dump(rec, f)
+    args = ["incremental_load", "--landing", os.path.join(scratch_dir, "land"), "--raw", f"{scratch_dir}/raw",
+            "--state", f"{scratch_dir}/state", "--checkpoint", f"{scratch_dir}/ckpt", "--once"]
+    assert main(args) == 0
+    assert [r.message_id for r in ingest.read_raw(spark, f"{scratch_dir}/raw").collect()] == [9]
