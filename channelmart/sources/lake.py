@@ -172,7 +172,11 @@ def tune_folder_listing(spark: SparkSession) -> None:
     capping the job at a few tasks per core keeps listing parallel (needed on
     object stores) without thousands of tiny tasks.
     """
-    cap = max(8, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return  # a remote session: leave listing to the server's settings
+    cap = max(8, 2 * cores)
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cap))
 
 
