@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import detect, enrich, warehouse
@@ -12,6 +13,8 @@ from ..session import bounded_broadcast, new_work_dir, utc_session
 from ..sources import lake
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(utc_session(spark), tables_dir, "raw_messages")
@@ -126,7 +129,14 @@ def image_enrichment(
     """
     utc_session(spark)
     target = out_dir or new_work_dir(spark, "image-enrichment")
-    run_detector(spark, tables_dir, factory).write.mode("overwrite").parquet(f"{target}/runs")
+    handled = Observation("detector runs")
+    runs_out = run_detector(spark, tables_dir, factory).observe(
+        handled,
+        F.count(F.lit(1)).alias("images"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+    )
+    runs_out.write.mode("overwrite").parquet(f"{target}/runs")
+    log.info("detector: %s images processed, %s failed", handled.get.get("images"), handled.get.get("failed"))
     runs = spark.read.parquet(f"{target}/runs")
     classes = read_table(spark, tables_dir, "object_classes")
     enrich.detection_summary(runs, classes).write.mode("overwrite").parquet(f"{target}/detections")
