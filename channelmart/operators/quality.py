@@ -45,11 +45,19 @@ def source_checks(df: DataFrame, key: str = "message_id", not_null: Sequence[str
 
 
 def run_counts(raw: DataFrame) -> DataFrame:
-    """Rows per channel (null channel as its own group) plus a total row."""
-    counts = raw.rollup("channel_name").agg(
-        F.count(F.lit(1)).alias("messages"), F.grouping("channel_name").alias("_g")
+    """Rows per channel (null channel as its own group) plus a total row.
+
+    The total is summed from the small per-channel result, a global
+    aggregate, so it is present (as 0) even for an empty table; both
+    branches share one scan of the table.
+    """
+    per = raw.groupBy("channel_name").agg(F.count(F.lit(1)).alias("messages"))
+    total = per.agg(F.coalesce(F.sum("messages"), F.lit(0)).cast("bigint").alias("messages"))
+    return per.select("channel_name", F.lit(False).alias("is_total"), "messages").unionByName(
+        total.select(
+            F.lit(None).cast("string").alias("channel_name"), F.lit(True).alias("is_total"), "messages"
+        )
     )
-    return counts.select("channel_name", (F.col("_g") == 1).alias("is_total"), "messages")
 
 
 def load_conflicts(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:

@@ -128,3 +128,10 @@ def test_image_folder_reader(spark, scratch_dir):
         f.write(b"\x89PNG\r\n\x1a\n")
     got = {r.image_path: len(r.content) for r in read_image_folder(spark, os.path.join(scratch_dir, "data", "raw", "images")).collect()}
     assert got == {"data/raw/images/shop/1_20240101_000000.jpg": 13, "data/raw/images/shop/2_20240101_000000.png": 8}
+
+
+def test_run_counts_of_an_empty_table(spark):
+    from channelmart.operators import quality as q
+
+    empty = spark.createDataFrame([], "message_id long, channel_name string")
+    assert [tuple(r) for r in q.run_counts(empty).collect()] == [(None, True, 0)]
