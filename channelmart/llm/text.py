@@ -122,7 +122,7 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text, and at most 4096 rows."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -130,5 +130,6 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int
         low = 0
         while low < batch.num_rows:
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
+            high = min(high, low + 4096)
             yield batch.slice(low, high - low)
             low = high
