@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from channelmart.llm.text import SPACES, hash_ranges, ragged, runs, text_bytes
@@ -46,7 +47,48 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, offsets, starts, ends, kind[starts]
 
 
-class WordEncoder:
+class KnownPieces:
+    """Ids of the pieces that this worker has met, encoding each of them once."""
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[int, int] = {}
+        self.at = np.empty(0, np.int64)
+        self.count = np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def _encode(self, found: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and their number for each piece."""
+        raise NotImplementedError
+
+    def look_up(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, plain: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given byte ranges in a row, and their number for each range."""
+        which, distinct = pd.factorize(hashes)
+        first = np.empty(len(distinct), np.int64)
+        first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+        if len(self.places) + len(distinct) > MAX_PIECES:
+            self._clear()
+        keys, known = distinct.tolist(), self.places.get
+        place = np.array([known(key, -1) for key in keys], np.int64)
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            raw, at = data.tobytes(), first[new]
+            found = [raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist())]
+            ids, counts = self._encode(found, plain[at])
+            place[new] = np.arange(len(self.at), len(self.at) + len(new))
+            self.places.update(zip([keys[i] for i in new], place[new].tolist()))
+            self.at = np.concatenate([self.at, np.cumsum(counts) - counts + len(self.ids)])
+            self.count = np.concatenate([self.count, counts])
+            self.ids = np.concatenate([self.ids, ids])
+        counts = self.count[place][which]
+        return self.ids[ragged(self.at[place][which], counts)], counts
+
+
+class WordEncoder(KnownPieces):
     """Ids of texts by a tokenizers file with word-end tokens, as ``encode`` gives them."""
 
     def __init__(self, path: str) -> None:
@@ -58,13 +100,7 @@ class WordEncoder:
         )
         self.ends_word = np.zeros(self.whole.get_vocab_size() + 1, bool)
         self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
-        self._clear()
-
-    def _clear(self) -> None:
-        self.places: dict[int, int] = {}
-        self.at = np.empty(0, np.int64)
-        self.count = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.uint32)
+        super().__init__()
 
     def _encode(self, found: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and their number for each piece."""
@@ -89,34 +125,13 @@ class WordEncoder:
         starts[order] = np.cumsum(counts[order]) - counts[order]
         return flat[ragged(starts, counts)], counts
 
-    def _learn(self, keys: list[int], found: list[str], plain: np.ndarray) -> None:
-        ids, counts = self._encode(found, plain)
-        self.places.update(zip(keys, range(len(self.at), len(self.at) + len(keys))))
-        self.at = np.concatenate([self.at, np.cumsum(counts) - counts + len(self.ids)])
-        self.count = np.concatenate([self.count, counts])
-        self.ids = np.concatenate([self.ids, ids])
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and their number for each text."""
         data, offsets, starts, ends, kind = pieces(texts)
         hashes = hash_ranges(data, starts, ends)
         odd = np.flatnonzero(kind == _OTHER)  # their ids may depend on case
         hashes[odd] = hash_ranges(data, starts[odd], ends[odd], cased=True)
-        which, distinct = pd.factorize(hashes)
-        first = np.empty(len(distinct), np.int64)
-        first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
-        if len(self.places) + len(distinct) > MAX_PIECES:
-            self._clear()
-        keys, known = distinct.tolist(), self.places.get
-        place = np.array([known(key, -1) for key in keys], np.int64)
-        new = np.flatnonzero(place < 0)
-        if len(new):
-            raw, at = data.tobytes(), first[new]
-            found = [raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist())]
-            place[new] = np.arange(len(self.at), len(self.at) + len(new))
-            self._learn([keys[i] for i in new], found, kind[at] != _OTHER)
-        counts = self.count[place][which]
-        ids = self.ids[ragged(self.at[place][which], counts)]
+        ids, counts = self.look_up(data, starts, ends, hashes, kind != _OTHER)
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
@@ -125,3 +140,22 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker."""
     return WordEncoder(path)
+
+
+class SubwordEncoder(KnownPieces):
+    """Subword ids of single words by a sentencepiece model."""
+
+    def __init__(self, path: str) -> None:
+        self.model = SentencePieceProcessor(model_file=path)
+        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        super().__init__()
+
+    def _encode(self, found: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = self.model.encode(found, num_threads=1)
+        return np.array([i for ids in lists for i in ids], np.uint32), np.array([len(ids) for ids in lists], np.int64)
+
+
+@lru_cache(maxsize=2)
+def subword_encoder(path: str) -> SubwordEncoder:
+    """The encoder of this Python worker."""
+    return SubwordEncoder(path)
