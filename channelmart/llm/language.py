@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -192,14 +192,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return docs.mapInArrow(lambda b: _predict_batches(b, model), schema)
 
 
-def in_fold(docs: DataFrame) -> DataFrame:
-    """``docs`` with held_out: the fifth whose doc_id, as text, has a checksum divisible by five."""
-    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    return docs.withColumn("held_out", checksum % 5 == 0)
+def held_out() -> Column:
+    """Whether a document is not learned from: the checksum of its doc_id, as text, is divisible by five."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of the whole ``documents`` table, learned from the documents that are not held out."""
-    docs = in_fold(read_table(spark, tables_dir, "documents"))
-    found = identify_languages(docs.select("doc_id", "held_out", "text"), docs.where("not held_out"))
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), docs.where(~held_out()))
     return found.select("doc_id", "held_out", "lang_pred", "score")
