@@ -38,6 +38,8 @@ from channelmart.sources.tables import read_table
 MAX_FREQUENT = 1 << 18
 #: Texts of one Arrow batch that hold a shingle before it is counted as frequent.
 REPEATED = 3
+#: Bits of the broadcast filter on document ids: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,6 +247,22 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([of[own], least[own]], names=["class", "component_id"])
 
 
+def with_any_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not among ``ids``, before a join shuffles them.
+
+    The ids set bits in a table of fixed size, which is broadcast. Ids that share a bit
+    let more documents through, and never drop one.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bits = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    place = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
+    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket")).where(is_set).select(*docs.columns)
+
+
 def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of each row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -266,7 +284,7 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     groups = connected_components(candidates, f"{folder}/candidates").withColumnRenamed("node", "class")
     members = storage.keep(classes.select("class", "doc_id").join(groups, "class"), f"{folder}/members")
     linked = (
-        docs.join(members, "doc_id")
+        with_any_of(docs, members).join(members, "doc_id")
         .repartition("root")
         .sortWithinPartitions("root")
         .mapInArrow(_verify, "class long, component_id long")

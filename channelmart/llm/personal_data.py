@@ -26,7 +26,7 @@ from channelmart.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words of the longest span, and of the stretch that is decoded at once.
-MAX_WORDS, MAX_STRETCH = 6, 40
+MAX_WORDS, MAX_STRETCH = 8, 40
 #: Documents that the model is fitted on, about; each gives at most so many stretches.
 SAMPLE_DOCS, SAMPLE_STRETCHES = 4000, 600
 #: Advantage in log-probability that a word has of belonging to no span.
@@ -86,7 +86,7 @@ def plain_spans(text: str) -> list[Span]:
 
 _WORD = re.compile(r"\S+")
 _TRIGGER = re.compile(r"[0-9@]|^[(\[{](?:at|dot)[)\]}]", re.IGNORECASE)
-_EDGE = re.compile(r"^[^\w+(]*(.*?)[^\w)]*$", re.DOTALL)
+_EDGE = re.compile(r"[^\w+(]*(.*?)[^\w)]*$", re.DOTALL)
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -233,12 +233,12 @@ def fit_field(texts: list[str], rounds: int = 12) -> Field:
             break
         spans = plain_spans(text)
         variants = [(text, spans)]
-        for span in spans[:2]:
+        for span in spans[:3]:
+            low = max([0, span.start - 60, *(s.end for s in spans if s.end <= span.start)])
+            high = min([span.end + 60, *(s.start for s in spans if s.start >= span.end)])
             for new in rewritten(span.kind, text[span.start : span.end]):
-                low, high = max(0, span.start - 60), span.end + 60
-                if all(s is span or s.end <= low or s.start >= high for s in spans):
-                    part = text[low : span.start] + new + text[span.end : high]
-                    variants.append((part, [Span(span.kind, span.start - low, span.start - low + len(new))]))
+                part = text[low : span.start] + new + text[span.end : high]
+                variants.append((part, [Span(span.kind, span.start - low, span.start - low + len(new))]))
         for part, known in variants:
             for words in stretches(part):
                 lattice = _lattice(part, words, rows, learn=True)
