@@ -18,7 +18,7 @@ from ..schemas import RECORD
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 
 # Bytes counted as white space when deciding whether a file is empty.
-BLANK_PATTERN = r"^[ \t\n\r\x0b\x0c]*$"
+BLANK_PATTERN = r"\A[ \t\n\r\x0b\x0c]*\z"
 
 
 def wrapped_as_array(content: Column) -> Column:

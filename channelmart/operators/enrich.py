@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.media import image_defect
 from ..schemas import FACT_COLUMNS
-from ..session import bounded_broadcast
-
-#: Most rows a detector's class vocabulary may hold and still be broadcast.
-MAX_CLASSES = 100_000
 
 
 def _has_path(col: str = "image_path"):
@@ -53,7 +49,7 @@ def named_successful_runs(runs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per (image, run time) of successful runs: smallest message id and class names.
 
     Failed runs (error set) are ignored. Distinct class ids are exploded (at
-    most one row per class and run), named through the broadcast class table
+    most one row per class and run), named through the class table
     (ids without a name drop out), and collected per (image, run time); a run
     without boxes gives an empty name set.
     """
@@ -61,8 +57,7 @@ def named_successful_runs(runs: DataFrame, classes: DataFrame) -> DataFrame:
         "image_path", "message_id", "run_at", F.array_distinct("class_ids").alias("ids")
     )
     boxes = ok.select("image_path", "message_id", "run_at", F.explode_outer("ids").alias("class_id"))
-    names = bounded_broadcast(classes.select("class_id", "class_name"), MAX_CLASSES)
-    named = boxes.join(names, "class_id", "left")
+    named = boxes.join(classes.select("class_id", "class_name"), "class_id", "left")
     return named.groupBy("image_path", "run_at").agg(
         F.min("message_id").alias("message_id"),
         F.collect_set("class_name").alias("names"),
@@ -109,30 +104,28 @@ def detection_summary(runs: DataFrame, classes: DataFrame) -> DataFrame:
 def enrich_fact(fact: DataFrame, detections: DataFrame) -> DataFrame:
     """Fact rows take the labels and count of the detection with their (id, path).
 
-    Unmatched rows keep null in both; nothing is inserted. Rows whose path is
-    null or empty can never match, so they bypass the join instead of piling
-    up on one hot key; the rest is a left join on (message_id, image_path).
-    Detections must hold one row per (message_id, image_path), which
-    ``detection_summary`` guarantees per path.
+    Unmatched rows keep the labels they have, so a run over some images adds to
+    earlier runs; nothing is inserted. Rows whose path is null or empty can never
+    match, so they bypass the join instead of piling up on one hot key; the rest is
+    a left join on (message_id, image_path). Detections must hold one row per
+    (message_id, image_path), which ``detection_summary`` guarantees per path.
     """
-    base = fact.drop("detected_objects", "object_count")
+    for name, kind in (("detected_objects", "array<string>"), ("object_count", "int")):
+        if name not in fact.columns:
+            fact = fact.withColumn(name, F.lit(None).cast(kind))
     dets = detections.select(
         "message_id",
         "image_path",
         F.col("detected_objects").alias("_objects"),
-        F.col("object_count").alias("_count"),
-    )
-    with_path = base.filter(_has_path())
-    matched = with_path.join(dets, ["message_id", "image_path"], "left").select(
-        *[c for c in base.columns],
-        F.col("_objects").alias("detected_objects"),
-        F.col("_count").cast("int").alias("object_count"),
+        F.col("object_count").cast("int").alias("_count"),
     )
-    bypass = base.filter(F.col("image_path").isNull() | (F.col("image_path") == "")).select(
-        *base.columns,
-        F.lit(None).cast("array<string>").alias("detected_objects"),
-        F.lit(None).cast("int").alias("object_count"),
+    matched = (
+        fact.filter(_has_path())
+        .join(dets, ["message_id", "image_path"], "left")
+        .withColumn("detected_objects", F.coalesce("_objects", "detected_objects"))
+        .withColumn("object_count", F.coalesce("_count", "object_count"))
     )
+    bypass = fact.filter(F.col("image_path").isNull() | (F.col("image_path") == ""))
     return matched.select(*FACT_COLUMNS).unionByName(bypass.select(*FACT_COLUMNS))
 
 

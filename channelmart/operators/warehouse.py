@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_attributes
 from ..functions.text import channel_category, trim_spaces
 from ..schemas import FACT_COLUMNS
-from ..session import bounded_broadcast
 
-#: Most rows a date dimension can hold: one per day over more than a millennium.
-MAX_DATE_ROWS = 400_000
 
 
 def stg_messages(raw: DataFrame) -> DataFrame:
@@ -94,8 +91,8 @@ def fct_from_dimensions(stg: DataFrame, channels: DataFrame, dates: DataFrame) -
     the channel dimension is broadcast when its checked size allows, otherwise
     it is a shuffle join.
     """
-    dc = bounded_broadcast(channels.select("channel_name", "channel_category"))
-    dd = bounded_broadcast(dates.select("date_key"), MAX_DATE_ROWS)
+    dc = channels.select("channel_name", "channel_category")
+    dd = dates.select("date_key")
     joined = (
         stg.withColumn("_day", F.to_date("message_timestamp"))
         .join(dc, "channel_name", "left")

@@ -12,41 +12,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-#: Target bytes of one shuffle partition or one input split.
-PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
-    """Size shuffles and input splits for a job reading ``input_bytes``.
-
-    Sets ``spark.sql.shuffle.partitions`` to about one partition per
-    ``partition_bytes`` of input (at least the cluster's parallelism), the
-    Parquet split size to ``partition_bytes``, and turns on adaptive
-    execution with partition coalescing and skew splitting, so a hot key's
-    partition is split at run time. Returns the shuffle partition count.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    parts = max(cores, -(-input_bytes // partition_bytes))
-    for key, value in {
-        "spark.sql.shuffle.partitions": str(parts),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    }.items():
-        spark.conf.set(key, value)
-    return parts
-
-
 def utc_session(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key.
 
     Posting times are instants; staged timestamps, date keys and lake folders are
-    their UTC wall-clock values, so every job analyses its plan in UTC.
+    their UTC wall-clock values, so every job analyses its plan in UTC. In landed
+    JSON the last value of a repeated key counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.feed import with_channel_name
-from ..session import bounded_broadcast, utc_session
+from ..session import utc_session
 from .batches import BatchTables
 
 KEYS = ["channel_name", "id"]
@@ -58,7 +58,7 @@ class FeedDeduplicator:
         utc_session(self.spark)
         best = first_copies(rows).persist()
         try:
-            keys = bounded_broadcast(best.select(*KEYS))
+            keys = best.select(*KEYS)
             emitted = (
                 self.tables.before("emitted", self._schema(rows), batch_id)
                 .select(*KEYS)

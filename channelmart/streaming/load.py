@@ -16,6 +16,9 @@ per-batch load folders, so a replayed batch rewrites only its own output.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +27,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..operators import quality
 from ..plans import ingest
 from ..schemas import RECORD_FIELDS
-from ..session import bounded_broadcast, utc_session
+from ..session import utc_session
 from ..sources import lake
 from .batches import BatchTables
 
@@ -57,7 +60,9 @@ class IncrementalLoader:
     """The ``foreachBatch`` body of the incremental load.
 
     ``raw_dir`` is the raw table (see ``plans.ingest``); this stream's loads go
-    to ``load_batch=<name>-<batch id>`` folders, stamped with the batch's time
+    to ``load_batch=<name>-<stream id>-<batch id>`` folders. The stream id is drawn
+    once and kept in ``state_dir``, so several streams can load one raw table and a
+    restart finds its own folders. Loads are stamped with the batch's time
     on the load clock (``clock_offset_hours`` ahead of UTC). ``state_dir`` holds the seen
     paths, the quarantine and the running totals.
     """
@@ -73,9 +78,21 @@ class IncrementalLoader:
         self.spark = spark
         self.raw_dir = raw_dir
         self.tables = BatchTables(spark, state_dir)
-        self.name = name
+        self.name = f"{name}-{self._stream_id(state_dir)}"
         self.clock = f"{'+' if clock_offset_hours >= 0 else '-'}{abs(clock_offset_hours):02d}:00"
 
+    def _stream_id(self, state_dir: str) -> str:
+        """The id kept with the stream's state; a new one for new state."""
+        folder = f"{state_dir.rstrip('/')}/stream_id"
+        try:
+            return self.spark.read.text(folder).first()[0]
+        except AnalysisException as exc:
+            if not lake.is_missing_path(exc):
+                raise
+        drawn = uuid.uuid4().hex[:12]
+        self.spark.createDataFrame([(drawn,)], "value string").coalesce(1).write.text(folder)
+        return drawn
+
     def load_label(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"
 
@@ -84,12 +101,11 @@ class IncrementalLoader:
         utc_session(spark)
         first = arrivals.groupBy("path").agg(F.min(F.struct("modified_at", "content")).alias("v"))
         first = first.select("path", "v.modified_at", "v.content").persist()
-        # State lookups touch only this batch's keys: the batch side (bounded by the
-        # source's per-trigger limit) is broadcast into a scan of the state's key column.
+        # State lookups touch only this batch's keys and the state's key column.
         seen = (
             self.tables.before("seen_paths", SEEN, batch_id)
             .select("path")
-            .join(bounded_broadcast(first.select("path")), "path", "left_semi")
+            .join(first.select("path"), "path", "left_semi")
         )
         new = first.join(seen, "path", "left_anti").persist()
         try:
@@ -101,9 +117,7 @@ class IncrementalLoader:
                 F.col(ingest.LOAD_COLUMN) != self.load_label(batch_id)
             )
             batch_ids = records.select("message_id").filter(F.col("message_id").isNotNull()).distinct()
-            known = loaded.select("message_id").join(
-                bounded_broadcast(batch_ids), "message_id", "left_semi"
-            )
+            known = loaded.select("message_id").join(batch_ids, "message_id", "left_semi")
             order = [F.col("modified_at"), F.col("path"), F.col("pos")]
             accepted = quality.accept_new_records(records, known, order)
             # Stamped on the raw table's load clock: wall-clock time at its UTC offset.

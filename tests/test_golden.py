@@ -170,16 +170,3 @@ def test_keyword_rules(golden):
     assert kept == {"Baby CREAM", "Baby CREAM\n", "New cosmetic", "Soft pillow"}
     mentions = {r.keyword: (r.messages, r.channels) for r in reports.keyword_mentions(fact).collect()}
     assert mentions == {"pill": (1, 1), "cream": (3, 2), "drug": (0, 0), "medicine": (0, 0), "cosmetic": (1, 1)}
-
-
-def test_sizing_for_input(spark):
-    from channelmart.session import size_for_input
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        parts = size_for_input(spark, 100 * 1024**4)
-        assert parts == 100 * 1024**4 // (128 * 1024**2)
-        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
-        assert size_for_input(spark, 1) == spark.sparkContext.defaultParallelism
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
