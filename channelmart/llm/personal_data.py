@@ -29,7 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS, MAX_STRETCH = 8, 40
 #: Documents that the model is fitted on, about; each gives at most so many stretches.
 SAMPLE_DOCS, SAMPLE_STRETCHES = 4000, 600
-#: Advantage in log-probability that a word has of belonging to no span.
+#: Advantage in log-probability that a span needs over its words alone.
 CAUTION = 2.0
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -216,7 +216,8 @@ def best_spans(lattice: Lattice, scores: np.ndarray) -> list[Span]:
 def rewritten(kind: int, span: str) -> list[str]:
     """Other ways to write a plain find, as people do to hide it from patterns."""
     if kind == 0:
-        return [span.replace("@", " (at) ").replace(".", " (dot) "), span.replace("@", "[at]"), span.replace("@", " at ").replace(".", " dot ")]
+        name, _, host = span.partition("@")
+        return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name} (at) {host}", f"{name}[at]{host}"]
     if kind == 1:
         return [span.replace(".", "[.]"), span.replace(".", " dot ")]
     if kind == 2:
@@ -279,7 +280,7 @@ def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
                 continue
             lattice = _lattice(text, words, field.rows)
             scores = _scores(lattice, field.weights)
-            scores[:, 0] += CAUTION
+            scores[:, 1:] -= CAUTION
             added += [s for s in best_spans(lattice, scores) if all(s.end <= p.start or p.end <= s.start for p in plain)]
     return plain, sorted([*plain, *added])
 
