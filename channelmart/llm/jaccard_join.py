@@ -68,10 +68,10 @@ def _set_class(sets: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 def _bitmaps(sets: np.ndarray, borders: np.ndarray) -> list[bytes]:
-    """For each text the parity of its shingles in about four bits for each of them."""
+    """For each text the parity of its shingles in one to two bits for each of them."""
     out = []
     for low, high in zip(borders[:-1].tolist(), borders[1:].tolist()):
-        bits = max(512, 1 << (4 * (high - low)).bit_length())
+        bits = max(256, 1 << int(high - low).bit_length())
         odd = np.bincount(sets[low:high] & (bits - 1), minlength=bits) & 1
         out.append(np.packbits(odd.astype(np.uint8)).tobytes())
     return out
@@ -247,11 +247,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([of[own], least[own]], names=["class", "component_id"])
 
 
-def with_any_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most of those whose doc_id is not among ``ids``, before a join shuffles them.
+def may_be_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with the column among: false where doc_id is surely not one of ``ids``.
 
-    The ids set bits in a table of fixed size, which is broadcast. Ids that share a bit
-    let more documents through, and never drop one.
+    The ids set bits in a table of fixed size, which is broadcast. So a join with ``ids``
+    need not shuffle most of the other documents. Ids may share a bit with others.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
     bits = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
@@ -260,7 +260,8 @@ def with_any_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     place = F.bitmap_bit_position(slot).cast("int")
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
-    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket")).where(is_set).select(*docs.columns)
+    marked = docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("bucket"), "left")
+    return marked.select(*docs.columns, F.coalesce(is_set, F.lit(False)).alias("among"))
 
 
 def link_documents(docs: DataFrame, folder: str) -> DataFrame:
@@ -284,7 +285,7 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     groups = connected_components(candidates, f"{folder}/candidates").withColumnRenamed("node", "class")
     members = storage.keep(classes.select("class", "doc_id").join(groups, "class"), f"{folder}/members")
     linked = (
-        with_any_of(docs, members).join(members, "doc_id")
+        may_be_among(docs, members).where("among").join(members, "doc_id")
         .repartition("root")
         .sortWithinPartitions("root")
         .mapInArrow(_verify, "class long, component_id long")
