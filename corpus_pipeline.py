@@ -30,7 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     folder = new_work_dir(spark, "pipeline-groups")
     groups = storage.keep(jaccard_join.link_documents(docs, folder), f"{folder}/groups")
     others = groups.where("component_id <> doc_id").select("doc_id")
-    kept = docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
+    marked = jaccard_join.may_be_among(docs.select(*COLUMNS), others)
+    kept = marked.where("among").join(others, "doc_id", "left_anti").unionByName(marked.where("not among")).select(*COLUMNS)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
@@ -49,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     if not copies.where("rows > 1").isEmpty():
         keyed = keyed.dropDuplicates(["row"])
-    taken = keyed.join(copies.where("copies > 0").drop("rows"), "row")
+    # most documents are taken: one shuffle of the texts, at any size
+    taken = keyed.join(copies.where("copies > 0").drop("rows").hint("merge"), "row")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
