@@ -17,6 +17,9 @@ from ..schemas import RECORD
 
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 
+# The JSON reader's default refuses strings over 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 # Bytes counted as white space when deciding whether a file is empty.
 BLANK_PATTERN = r"\A[ \t\n\r\x0b\x0c]*\z"
 
@@ -46,19 +49,43 @@ def file_objects(wrapped: Column) -> Column:
     return F.when(as_object.isNotNull(), F.array(as_object)).otherwise(from_array)
 
 
+def _last_of_each_key(obj: Column) -> Column:
+    keys = F.map_keys(obj)
+    return F.map_from_entries(
+        F.filter(F.map_entries(obj), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    )
+
+
+def large_file_objects(content: Column) -> Column:
+    """The same as ``file_objects`` for files that exceed what one variant holds.
+
+    Only single values become variants here, so neither a very long text nor an
+    array of very many objects is too large. Null when the text is not valid JSON.
+    """
+    text = content.cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    as_array = F.from_json(wrapped, "array<array<map<string,variant>>>", ANY_LENGTH)[0]
+    objects = F.coalesce(
+        F.from_json(wrapped, "array<map<string,variant>>", ANY_LENGTH),
+        F.when((F.size(as_array) > 0) & F.forall(as_array, lambda m: m.isNotNull()), as_array),
+    )
+    single = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", ANY_LENGTH)["v"].isNotNull()
+    return F.when(single, F.transform(objects, _last_of_each_key))
+
+
 def file_status(content: Column, wrapped: Column, single: Column, objects: Column) -> Column:
     """``'ok'``, ``'empty'`` (no non-white-space byte) or ``'malformed'``.
 
     ``wrapped``, ``single`` and ``objects`` are the columns computed by
-    ``wrapped_as_array``, ``single_value`` and ``file_objects``, so each file
-    is parsed once.
+    ``wrapped_as_array``, ``single_value`` and ``file_objects`` (or
+    ``large_file_objects`` where ``wrapped`` is null), so each file is parsed once.
     """
     text = content.cast("string")
     return (
         F.when(~F.is_valid_utf8(text), F.lit("malformed"))
         .when(F.regexp_like(text, F.lit(BLANK_PATTERN)), F.lit("empty"))
         .when(F.substring(content, 1, 3) == F.lit(UTF8_BOM), F.lit("malformed"))
-        .when(wrapped.isNull() | ~single, F.lit("malformed"))
+        .when(wrapped.isNotNull() & ~single, F.lit("malformed"))
         .when(F.size(objects) > 0, F.lit("ok"))
         .otherwise(F.lit("malformed"))
     )

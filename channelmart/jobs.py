@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "lake_quarantine": lake.lake_quarantine,
     "lake_partition_manifest": lake.lake_partition_manifest,
     "lake_unknown_keys": lake.lake_unknown_keys,
+    "lake_compaction": lake.lake_compaction,
     "lake_raw_reconcile": lake.lake_raw_reconcile,
     "union_batches": lake.union_batches,
     "check_unique": quality.check_unique,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "fct_enriched": images.fct_enriched,
     "image_health_by_channel": images.image_health_by_channel,
     "orphan_images": images.orphan_images,
+    "image_store_write": images.image_store_write,
     "keyword_filter": reports.keyword_filter,
     "top_products": reports.top_products,
     "top_products_labeled": reports.top_products_labeled,

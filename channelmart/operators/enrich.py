@@ -174,3 +174,36 @@ def orphan_images(images: DataFrame, *referencing: DataFrame) -> DataFrame:
     if refs is None:
         return out
     return out.join(refs.distinct(), "image_path", "left_anti")
+
+
+def newly_fetched(fetches: DataFrame, images: DataFrame) -> DataFrame:
+    """Images to add to the store: the earliest payload of every path that ``images`` lacks.
+
+    A fetch with a null payload failed. Payloads are reduced to one per path
+    before the shuffle, so a path fetched over and over costs little.
+    """
+    first = (
+        fetches.filter(F.col("payload").isNotNull() & F.col("image_path").isNotNull())
+        .groupBy("image_path")
+        .agg(F.min(F.struct("fetched_at", "payload")).alias("first"))
+    )
+    return first.join(images.select("image_path"), "image_path", "left_anti").select(
+        "image_path", F.col("first.fetched_at").alias("stored_at"), F.col("first.payload").alias("content")
+    )
+
+
+def with_stored_images(records: DataFrame, fetches: DataFrame, images: DataFrame) -> DataFrame:
+    """Message records with ``stored_at`` and ``image_bytes`` of their stored image.
+
+    A record whose image was tried but is not stored keeps its message and loses
+    its image_path. Records without a path bypass the join.
+    """
+    stored = images.select(
+        "image_path", "stored_at", F.length("content").cast("bigint").alias("image_bytes"), F.lit(True).alias("_stored")
+    ).dropDuplicates(["image_path"])
+    tried = fetches.select("image_path").distinct().withColumn("_tried", F.lit(True))
+    outcome = stored.join(tried, "image_path", "full")
+    found = records.filter(F.col("image_path").isNotNull()).join(outcome, "image_path", "left")
+    path = F.when(F.col("_tried").isNull() | F.col("_stored").isNotNull(), F.col("image_path"))
+    found = found.withColumn("image_path", path).select(*records.columns, "stored_at", "image_bytes")
+    return found.unionByName(records.filter(F.col("image_path").isNull()), allowMissingColumns=True)

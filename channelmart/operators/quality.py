@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +68,13 @@ def load_conflicts(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
     in ``existing_ids``), ``repeated_in_batch`` (the id occurs in two or more
     batch records; all of them are listed). Existing ids are reduced to
     distinct values before the join, and repeats are found with a grouped
-    count joined back on the id.
+    count joined back on the id. Records without id match nothing; a hash
+    stands in for their id, so that they do not meet in one task.
     """
+    known = [F.col("message_id").alias("_id"), F.lit(True).alias("_has_id")]
     loaded = (
-        existing_ids.select("message_id")
-        .filter(F.col("message_id").isNotNull())
+        existing_ids.filter(F.col("message_id").isNotNull())
+        .select(*known)
         .distinct()
         .withColumn("_loaded", F.lit(True))
     )
@@ -80,8 +83,15 @@ def load_conflicts(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
+        .select(*known, "_n")
     )
-    flagged = batch.join(loaded, "message_id", "left").join(repeats, "message_id", "left")
+    keyed = batch.withColumns(
+        {
+            "_id": F.coalesce("message_id", F.xxhash64(*batch.columns)),
+            "_has_id": F.col("message_id").isNotNull(),
+        }
+    )
+    flagged = keyed.join(loaded, ["_id", "_has_id"], "left").join(repeats, ["_id", "_has_id"], "left")
     reason = (
         F.when(F.col("message_id").isNull(), F.lit("null_id"))
         .when(F.col("channel_name").isNull(), F.lit("null_channel"))
@@ -137,6 +147,40 @@ def message_id_collisions(stg: DataFrame) -> DataFrame:
     return per_id.filter(F.col("channel_count") >= 2)
 
 
+def warehouse_invariants(staged: DataFrame, channels: DataFrame, dates: DataFrame, fact: DataFrame) -> DataFrame:
+    """Five count checks that the tables of a warehouse add up, each with both sides.
+
+    Each table is reduced to one row of counts; the rows are merged into one,
+    from which the checks are read.
+    """
+    unequal = (F.col("object_count").isNull() != F.col("detected_objects").isNull()) | (
+        F.col("object_count") != F.size("detected_objects")
+    )
+    rows = F.count(F.lit(1))
+    daily = fact.groupBy("date_key").agg(rows.alias("messages"))
+    counts = [
+        fact.agg(rows.alias("facts"), F.count_if(F.coalesce(unequal, F.lit(False))).alias("unequal")),
+        staged.agg(rows.alias("staged")),
+        channels.agg(F.coalesce(F.sum("total_messages"), F.lit(0)).alias("in_channels")),
+        dates.agg(rows.alias("dates")),
+        daily.agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("in_days"), rows.alias("days")),
+    ]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    merged = merged.agg(*[F.max(c).cast("bigint").alias(c) for c in merged.columns])
+    sides = {
+        "fact_vs_staged": (F.col("facts"), F.col("staged")),
+        "fact_vs_channel_totals": (F.col("facts"), F.col("in_channels")),
+        "fact_vs_daily_trend": (F.col("facts"), F.col("in_days")),
+        "daily_trend_vs_dates": (F.col("days"), F.col("dates")),
+        "count_vs_labels": (F.col("unequal"), F.lit(0).cast("bigint")),
+    }
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), left.alias("left_value"), right.alias("right_value"))
+        for name, (left, right) in sides.items()
+    ]
+    return merged.select(F.inline(F.array(*checks))).withColumn("passed", F.col("left_value") == F.col("right_value"))
+
+
 #: Offset of the load clock: ``loaded_at`` is a UTC+3 wall-clock time.
 LOAD_CLOCK_OFFSET_HOURS = 3
 

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import detect, enrich, warehouse
-from ..schemas import FACT_COLUMNS
-from ..session import bounded_broadcast, new_work_dir, utc_session
+from ..operators import detect, enrich, feed, warehouse
+from ..operators.membership import may_be_among
+from ..schemas import FACT_COLUMNS, IMAGE_FILE
+from ..session import new_work_dir, utc_session
 from ..sources import lake
 from ..sources.tables import read_table
 
@@ -82,37 +83,32 @@ def orphan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.orphan_images(images, raw, landed)
 
 
-def candidate_images(
-    fact: DataFrame, images: DataFrame, already_run: DataFrame | None = None
+def run_detector(
+    spark: SparkSession,
+    tables_dir: str,
+    factory: detect.DetectorFactory,
+    already_run: DataFrame | None = None,
 ) -> DataFrame:
-    """Stored files of candidate images: ``image_path, message_id, content``.
+    """Detector runs over every stored candidate image of the fact.
 
-    One row per distinct path, with the smallest candidate message id. Paths
-    in ``already_run`` (earlier detector output) are skipped, so a rerun only
-    labels new images. The candidate paths are broadcast when their checked
-    count allows, so the image bytes are filtered where they are read instead
-    of being shuffled.
+    One row per distinct path, with the smallest candidate message id. Paths in
+    ``already_run`` (earlier detector output) are skipped, so a rerun only
+    labels new images. Images are filtered and labelled where they are read, and
+    only their labels are joined with the candidates: image bytes are never
+    shuffled. The filter may let a few other images through, which that join drops.
     """
     paths = (
-        enrich.image_candidates(fact)
+        enrich.image_candidates(_fact(spark, tables_dir))
         .groupBy("image_path")
         .agg(F.min("message_id").alias("message_id"))
     )
     if already_run is not None:
         paths = paths.join(already_run.select("image_path").distinct(), "image_path", "left_anti")
-    return images.select("image_path", "content").join(bounded_broadcast(paths), "image_path")
-
-
-def run_detector(
-    spark: SparkSession,
-    tables_dir: str,
-    factory: detect.DetectorFactory,
-    already_run: DataFrame | None = None,
-) -> DataFrame:
-    """Detector runs over every stored candidate image of the fact (less ``already_run``)."""
-    images = read_table(utc_session(spark), tables_dir, "image_files")
-    candidates = candidate_images(_fact(spark, tables_dir), images, already_run)
-    return detect.detect_objects(candidates, factory)
+    images = read_table(spark, tables_dir, "image_files").select(
+        "image_path", F.lit(None).cast("bigint").alias("message_id"), "content"
+    )
+    runs = detect.detect_objects(may_be_among(images, paths, ["image_path"]).filter("among"), factory)
+    return runs.drop("message_id").join(paths, "image_path").select(*runs.columns)
 
 
 def image_enrichment(
@@ -120,17 +116,19 @@ def image_enrichment(
     tables_dir: str,
     factory: detect.DetectorFactory,
     out_dir: str | None = None,
+    earlier_runs: DataFrame | None = None,
 ) -> DataFrame:
     """Detect objects in every stored candidate image and write labels onto the fact.
 
     The runs are written once (inference is the costly step), summarised to
     distinct class names per image, kept as the detections table, and applied
-    to the fact, which is written to a new folder. Returns the enriched fact.
+    to the fact, which is written to a new folder. Images in ``earlier_runs`` keep
+    the results they have there and are not run again. Returns the enriched fact.
     """
     utc_session(spark)
     target = out_dir or new_work_dir(spark, "image-enrichment")
     handled = Observation("detector runs")
-    runs_out = run_detector(spark, tables_dir, factory).observe(
+    runs_out = run_detector(spark, tables_dir, factory, earlier_runs).observe(
         handled,
         F.count(F.lit(1)).alias("images"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
@@ -138,9 +136,30 @@ def image_enrichment(
     runs_out.write.mode("overwrite").parquet(f"{target}/runs")
     log.info("detector: %s images processed, %s failed", handled.get.get("images"), handled.get.get("failed"))
     runs = spark.read.parquet(f"{target}/runs")
+    if earlier_runs is not None:
+        runs = runs.unionByName(earlier_runs.select(*runs.columns))
     classes = read_table(spark, tables_dir, "object_classes")
     enrich.detection_summary(runs, classes).write.mode("overwrite").parquet(f"{target}/detections")
     detections = spark.read.parquet(f"{target}/detections")
     enriched = enrich.enrich_fact(_fact(spark, tables_dir), detections)
     enriched.write.mode("overwrite").parquet(f"{target}/fct_messages")
     return spark.read.parquet(f"{target}/fct_messages").select(*FACT_COLUMNS)
+
+
+def image_store_write(spark: SparkSession, tables_dir: str, added_dir: str | None = None) -> DataFrame:
+    """Store fetched images and return the feed's records with the image stored for each.
+
+    ``image_files`` is left as it is: images that it lacks are added to
+    ``added_dir``, which belongs to the store from then on. Running it again with
+    the same fetches adds nothing.
+    """
+    utc_session(spark)
+    target = added_dir or new_work_dir(spark, "image-store")
+    kept = read_table(spark, tables_dir, "image_files").select(*IMAGE_FILE.names)
+    fetches = read_table(spark, tables_dir, "image_fetches")
+    spark.createDataFrame([], IMAGE_FILE).write.mode("append").parquet(target)
+    stored = kept.unionByName(spark.read.schema(IMAGE_FILE).parquet(target))
+    enrich.newly_fetched(fetches, stored).write.mode("append").parquet(target)
+    stored = kept.unionByName(spark.read.schema(IMAGE_FILE).parquet(target))
+    records = feed.feed_normalize(read_table(spark, tables_dir, "feed_messages"))
+    return enrich.with_stored_images(records, fetches, stored)

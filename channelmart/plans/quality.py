@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import enrich, quality, reports, warehouse
-from ..session import utc_session
+from ..operators import enrich, quality, warehouse
+from ..session import new_work_dir, utc_session
 from ..sources import lake
 from ..sources.tables import read_table
+from .warehouse import refresh
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,57 +46,20 @@ def message_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.message_id_collisions(warehouse.stg_messages(_raw(spark, tables_dir)))
 
 
-def warehouse_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five count checks that the star schema adds up, each with both sides.
+def warehouse_invariants(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Five checks that the stored tables of a warehouse add up.
 
-    Every side is a single-row aggregate; the five checks are unioned into one
-    frame, so no value passes through the driver.
+    ``warehouse_dir`` names a warehouse written by ``refresh``; without it, one is
+    built from the raw table and the detector's runs, and checked.
     """
-    stg = warehouse.stg_messages(_raw(spark, tables_dir))
-    fact = warehouse.fct_messages(stg)
-    channels = warehouse.dim_channels(stg)
-    dates = warehouse.dim_dates(stg)
-    daily = reports.daily_counts(fact)
-    runs = read_table(spark, tables_dir, "detector_output")
-    classes = read_table(spark, tables_dir, "object_classes")
-    enriched = enrich.enrich_fact(fact, enrich.detection_summary(runs, classes))
-
-    def side(check: str, which: str, value: DataFrame) -> DataFrame:
-        return value.select(
-            F.lit(check).alias("check_name"), F.lit(which).alias("side"), F.col("v").cast("bigint")
-        )
-
-    n_fact = fact.agg(F.count(F.lit(1)).alias("v"))
-    n_stg = stg.agg(F.count(F.lit(1)).alias("v"))
-    channel_total = channels.agg(F.coalesce(F.sum("total_messages"), F.lit(0)).alias("v"))
-    daily_total = daily.agg(F.coalesce(F.sum("message_count"), F.lit(0)).alias("v"))
-    n_daily = daily.agg(F.count(F.lit(1)).alias("v"))
-    n_dates = dates.agg(F.count(F.lit(1)).alias("v"))
-    bad = (F.col("object_count").isNull() != F.col("detected_objects").isNull()) | (
-        F.col("object_count") != F.size("detected_objects")
-    )
-    n_bad = enriched.agg(F.count_if(F.coalesce(bad, F.lit(False))).alias("v"))
-    zero = n_bad.select(F.lit(0).cast("bigint").alias("v"))
-    sides = [
-        side("fact_vs_staged", "left", n_fact),
-        side("fact_vs_staged", "right", n_stg),
-        side("fact_vs_channel_totals", "left", n_fact),
-        side("fact_vs_channel_totals", "right", channel_total),
-        side("fact_vs_daily_trend", "left", n_fact),
-        side("fact_vs_daily_trend", "right", daily_total),
-        side("daily_trend_vs_dates", "left", n_daily),
-        side("daily_trend_vs_dates", "right", n_dates),
-        side("count_vs_labels", "left", n_bad),
-        side("count_vs_labels", "right", zero),
-    ]
-    stacked = sides[0]
-    for s_ in sides[1:]:
-        stacked = stacked.unionByName(s_)
-    checks = stacked.groupBy("check_name").agg(
-        F.max(F.when(F.col("side") == "left", F.col("v"))).alias("left_value"),
-        F.max(F.when(F.col("side") == "right", F.col("v"))).alias("right_value"),
-    )
-    return checks.withColumn("passed", F.col("left_value") == F.col("right_value"))
+    raw = _raw(spark, tables_dir)
+    if warehouse_dir is None:
+        warehouse_dir = new_work_dir(spark, "warehouse")
+        runs = read_table(spark, tables_dir, "detector_output")
+        classes = read_table(spark, tables_dir, "object_classes")
+        refresh(spark, raw, warehouse_dir, enrich.detection_summary(runs, classes))
+    tables = ("stg_messages", "dim_channels", "dim_dates", "fct_messages")
+    return quality.warehouse_invariants(*[spark.read.parquet(f"{warehouse_dir}/{t}") for t in tables])
 
 
 def load_lag_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,11 @@ LANDED_FILE = StructType(
         StructField("content", BinaryType()),
     ]
 )
+
+IMAGE_FILE = StructType(
+    [
+        StructField("image_path", StringType()),
+        StructField("stored_at", TimestampType()),
+        StructField("content", BinaryType()),
+    ]
+)

@@ -1,15 +1,11 @@
-"""Session helpers shared by every job: time zone, work folders and bounded broadcasts."""
+"""Session helpers shared by every job: time zone and work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest row count of a side that jobs broadcast without a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def utc_session(spark: SparkSession) -> SparkSession:
@@ -52,14 +48,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/channelmart/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is passed. Beyond the bound the frame is returned as is and the join
-    stays a shuffle join (adaptive execution may still pick a broadcast).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -13,14 +13,14 @@ Two layouts are handled:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import lakejson
 from ..schemas import LAKE_FILE, LANDED_FILE, RECORD_FIELDS
-from ..session import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -85,11 +85,16 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.filter(F.endswith(F.col("path"), F.lit(".json")))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def typed_record(obj: Column) -> Column:
+    """The keys of a JSON object and its eight record fields."""
+    return F.struct(F.map_keys(obj).alias("keys"), *lakejson.record_fields(obj))
+
+
+def parse_files(files: DataFrame, record: Callable[[Column], Column] = typed_record) -> DataFrame:
     """Classify and parse each file: ``path, modified_at, status, records``.
 
-    ``records`` holds one typed struct per JSON object (its ``keys`` and the
-    eight record fields), so what travels on is compact typed data, not the
+    ``records`` holds ``record`` of each JSON object, by default its keys and
+    typed fields, so what travels on is compact typed data, not the
     file's text. The parse runs in its own projection, once per file, and the
     status and fields are read from its result.
     """
@@ -106,10 +111,9 @@ def parse_files(files: DataFrame) -> DataFrame:
         "content",
         "_wrapped",
         "_single",
-        lakejson.file_objects(F.col("_wrapped")).alias("_objects"),
-    )
-    typed = F.transform(
-        "_objects", lambda o: F.struct(F.map_keys(o).alias("keys"), *lakejson.record_fields(o))
+        F.when(F.col("_wrapped").isNull(), lakejson.large_file_objects(content))
+        .otherwise(lakejson.file_objects(F.col("_wrapped")))
+        .alias("_objects"),
     )
     return parsed.select(
         "path",
@@ -117,7 +121,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         lakejson.file_status(content, F.col("_wrapped"), F.col("_single"), F.col("_objects")).alias(
             "status"
         ),
-        typed.alias("records"),
+        F.transform("_objects", record).alias("records"),
     )
 
 
@@ -201,8 +205,8 @@ def write_lake(
     A hot folder (more than ``rows_per_file`` rows, for example one channel's
     busiest day) is split by a hash of the message id over
     ``ceil(rows / rows_per_file)`` tasks; the per-folder counts come from a
-    partial aggregate and only the hot folders, whose number is checked, are
-    broadcast. ``mode="overwrite"`` uses dynamic partition overwrite: only the
+    partial aggregate. The number of tasks is not left to adaptive execution,
+    which goes by bytes: here the number of files takes the time. ``mode="overwrite"`` uses dynamic partition overwrite: only the
     folders present in ``records`` are replaced.
     """
     spark = records.sparkSession
@@ -215,7 +219,6 @@ def write_lake(
         F.col("channel").alias("_channel"),
         F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int").alias("_files"),
     )
-    hot = bounded_broadcast(hot)
     split = rows.join(
         hot,
         F.col("message_day").eqNullSafe(F.col("_day")) & F.col("channel").eqNullSafe(F.col("_channel")),
@@ -235,6 +238,76 @@ def write_lake(
     )
 
 
+def landed_folders(files: DataFrame) -> DataFrame:
+    """Current files, their bytes and last write per date folder and channel folder.
+
+    Only the path, time and length of each write are carried into the shuffle.
+    """
+    writes = files.select("path", "modified_at", F.length("content").cast("bigint").alias("bytes"))
+    return (
+        current_versions(writes)
+        .groupBy(*folder_columns())
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("bytes").cast("bigint").alias("bytes"),
+            F.max("modified_at").alias("last_modified"),
+        )
+    )
+
+
+def folder_columns() -> list[Column]:
+    """The date folder and the channel folder of a landed file's ``path``."""
+    parts = F.split(F.col("path"), "/")
+    return [F.get(parts, 3).alias("day_folder"), F.get(parts, 4).alias("channel_folder")]
+
+
+#: Bytes of a folder's landed files that are compacted into one file.
+COMPACTED_FILE_BYTES = 128 << 20
+
+
+def compact_landed(landed: DataFrame, out_dir: str, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
+    """Rewrite the records of small landed files into one file per folder, and read them back.
+
+    Every record keeps all its keys, unknown ones included, and its folder. Only a
+    folder with more than ``file_bytes`` gets several files. Landed files are left
+    in place: they may go once this has returned.
+    """
+    spark = landed.sparkSession
+    tune_folder_listing(spark)
+    folder = ["day_folder", "channel_folder"]
+    parsed = current_versions(parse_files(json_files(landed), lambda o: F.to_json(o))).filter(F.col("status") == "ok")
+    lines = parsed.select("path", *folder_columns(), F.posexplode("records").alias("pos", "value"))
+    large = landed_folders(json_files(landed)).filter(F.col("bytes") > file_bytes)
+    parts = large.select(*folder, F.ceil(F.col("bytes") / file_bytes).alias("_parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("path", "pos"), F.col("_parts")), F.lit(0))
+    (
+        lines.join(parts, folder, "left")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *folder, part)
+        .select("value", *folder)
+        .write.mode("errorifexists")
+        .partitionBy(*folder)
+        .text(out_dir)
+    )
+    return read_compacted(spark, out_dir)
+
+
+def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of a compacted lake with their folders, keys and the file that holds each."""
+    lines = spark.read.schema("value string, day_folder string, channel_folder string").text(folder)
+    small = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    large = F.from_json("value", "map<string,variant>", lakejson.ANY_LENGTH)
+    objects = lines.select(
+        "day_folder", "channel_folder", F.coalesce(small, large).alias("o"), F.col("_metadata.file_path").alias("file")
+    )
+    return objects.select(
+        "day_folder",
+        "channel_folder",
+        *lakejson.record_fields(F.col("o")),
+        F.array_sort(F.map_keys("o")).alias("keys"),
+        "file",
+    )
+
+
 def is_missing_path(exc: Exception) -> bool:
     """True when a read failed only because its folder does not exist yet."""
     text = str(exc)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from channelmart.functions import lakejson
 from channelmart.plans import lake as lake_plans
 from channelmart.sources import lake
 
@@ -165,3 +166,52 @@ def test_hot_folder_is_split_across_files(spark, scratch_dir):
     assert len([f for f in busy if f.endswith(".json")]) >= 2
     assert len([f for f in quiet if f.endswith(".json")]) == 1
     assert lake.read_lake(spark, f"{scratch_dir}/lake").count() == 41
+
+
+def _landed(spark, files):
+    when = dt.datetime(2027, 1, 1)
+    return spark.createDataFrame(
+        [(p, when, bytearray(c.encode())) for p, c in files], "path string, modified_at timestamp, content binary"
+    )
+
+
+def test_very_long_texts_are_read(spark):
+    # A made-up record with a text beyond what a variant holds.
+    row = """concat('{"message_id": 1, "message_text": "', repeat('x', 21000000), '"}')"""
+    landed = spark.range(1).selectExpr("'a.json' AS path", "timestamp'2027-01-01' AS modified_at", f"cast({row} AS binary) AS content")
+    got = lake.lake_scan(landed).selectExpr("message_id", "length(message_text)").collect()
+    assert [tuple(r) for r in got] == [(1, 21_000_000)]
+
+
+def test_large_files_follow_the_rules_of_small_ones(spark):
+    # Made-up file contents, short ones, parsed as large files are.
+    one = '{"a": 1, "b": 2, "a": 3}'
+    cases = {one: [{"a": "3", "b": "2"}], f"[{one}, {one}]": [{"a": "3", "b": "2"}] * 2, one + "] x": None,
+             one + one: None, f"{one}, {one}": None, one[:-1]: None, "[1, 2]": None, f"[{one}, 2]": None, "[]": None, "3": None}
+    texts = spark.createDataFrame([(t,) for t in cases], "t string")
+    objects = lakejson.large_file_objects(F.col("t").cast("binary"))
+    got = {r.t: r.o and json.loads(r.o) for r in texts.select("t", F.to_json(objects).alias("o")).collect()}
+    assert got == {t: want and [{k: int(v) for k, v in o.items()} for o in want] for t, want in cases.items()}
+
+
+def test_compaction_keeps_records_and_unknown_keys(spark, scratch_dir):
+    # Made-up files of two folders.
+    root = "data/raw/messages/2024-01-01"
+    files = [(f"{root}/shop/message_{i}.json", json.dumps({"message_id": i, "message_text": "a\nb", "odd": [i]})) for i in range(20)]
+    files += [(f"{root}/clinic/message_1.json", json.dumps([{"message_id": 1, "views": None}] * 2)), (f"{root}/clinic/bad.json", "{")]
+    got = lake.compact_landed(_landed(spark, files), f"{scratch_dir}/one").collect()
+    assert sorted((r.channel_folder, r.message_id) for r in got) == [("clinic", 1)] * 2 + [("shop", i) for i in range(20)]
+    assert len({r.file for r in got}) == 2 and {r.day_folder for r in got} == {"2024-01-01"}
+    assert {(r.channel_folder, *r["keys"]) for r in got} == {("clinic", "message_id", "views"), ("shop", "message_id", "message_text", "odd")}
+    assert '"odd":[3]' in "".join(r.value for r in spark.read.text(f"{scratch_dir}/one").collect())
+    split = lake.compact_landed(_landed(spark, files), f"{scratch_dir}/two", file_bytes=300)
+    assert split.count() == 22 and split.where("channel_folder = 'shop'").select("file").distinct().count() > 1
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_compaction_holds_what_the_scan_reads(spark, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    fields = lake.RECORD_FIELDS
+    got = lake_plans.lake_compaction(spark, tables).select(*fields)
+    want = lake_plans.lake_scan(spark, tables).select(*fields)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

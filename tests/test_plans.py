@@ -75,16 +75,18 @@ def test_image_sizes_never_carry_bytes_into_the_join(spark, sf001):
                 assert "content" not in line, block
 
 
-def test_broadcast_only_within_the_checked_bound(spark):
-    from channelmart.session import bounded_broadcast
+def test_image_bytes_are_labelled_where_they_are_read(spark, sf001):
+    text = plan(images.run_detector(spark, sf001, lambda: lambda content: []))
+    exchanges = [b for b in text.split("\n(")[1:] if "Exchange" in b.splitlines()[0]]
+    assert exchanges and not any("content" in b for b in exchanges)
 
-    small = spark.range(3)
 
-    def hinted(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain("extended")
-        return "ResolvedHint" in buf.getvalue() and "broadcast" in buf.getvalue().lower()
+def test_key_filter_keeps_every_key(spark):
+    from channelmart.operators.membership import may_be_among
 
-    assert hinted(bounded_broadcast(small, max_rows=3))
-    assert not hinted(bounded_broadcast(small, max_rows=2))
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) AS id", "'x' AS other")
+    keys = rows.where("id % 10 = 0 OR id IS NULL").select("id")
+    marked = may_be_among(rows, keys, ["id"])
+    assert marked.where("among AND (id % 10 = 0 OR id IS NULL)").count() == 501
+    assert marked.where("among").count() < 520 and marked.count() == 5000
+    assert may_be_among(rows, keys.limit(0), ["id"]).where("among").count() == 0

@@ -135,3 +135,37 @@ def test_run_counts_of_an_empty_table(spark):
 
     empty = spark.createDataFrame([], "message_id long, channel_name string")
     assert [tuple(r) for r in q.run_counts(empty).collect()] == [(None, True, 0)]
+
+
+def test_invariants_find_a_damaged_fact(spark, sf0001, scratch_dir):
+    from channelmart.plans.warehouse import warehouse_refresh
+
+    fact = warehouse_refresh(spark, sf0001, f"{scratch_dir}/wh").cache()
+    assert all(r.passed for r in quality.warehouse_invariants(spark, sf0001, f"{scratch_dir}/wh").collect())
+    fact.unionByName(fact.limit(1)).selectExpr("* except (object_count)", "1 AS object_count").write.parquet(f"{scratch_dir}/bad")
+    tables = [spark.read.parquet(f"{scratch_dir}/{t}") for t in ("wh/stg_messages", "wh/dim_channels", "wh/dim_dates", "bad")]
+    from channelmart.operators import quality as q
+
+    failed = {r.check_name for r in q.warehouse_invariants(*tables).collect() if not r.passed}
+    assert failed == {"fact_vs_staged", "fact_vs_channel_totals", "count_vs_labels"}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fetched_images_are_stored_once(spark, scale, scratch_dir):
+    t = _tables(scale)
+    files = pd.read_parquet(os.path.join(t, "image_files.parquet"))
+    sizes = {p: len(c) for p, c in zip(files["image_path"], files["content"])}
+    fetches = pd.read_parquet(os.path.join(t, "image_fetches.parquet"))
+    good = fetches[fetches["payload"].notna() & fetches["image_path"].notna()].sort_values("fetched_at", kind="stable")
+    new = {p: len(c) for p, c in zip(good["image_path"][::-1], good["payload"][::-1]) if p not in sizes}
+    got = images.image_store_write(spark, t, f"{scratch_dir}/added").collect()
+    added = {r.image_path: len(r.content) for r in spark.read.parquet(f"{scratch_dir}/added").collect()}
+    assert added == new
+    tried, after = set(fetches["image_path"]), sizes | new
+    assert all(r.image_bytes == after.get(r.image_path) and (r.image_path not in tried or r.image_path in after) for r in got if r.image_path)
+    from channelmart.plans import feed
+
+    paths = sorted(r.image_path for r in feed.feed_normalize(spark, t).collect() if r.image_path)
+    assert sorted(r.image_path for r in got if r.image_path) == [p for p in paths if p not in tried or p in after]
+    again = images.image_store_write(spark, t, f"{scratch_dir}/added").collect()
+    assert sorted(map(str, again)) == sorted(map(str, got)) and spark.read.parquet(f"{scratch_dir}/added").count() == len(new)
