@@ -2,8 +2,10 @@
 
 Texts become hashed counts of their two- and three-byte sequences. Linear support vector
 machines, one for each pair, decide among language families; those for each pair of
-languages within the chosen family then separate close relatives. They are fitted on a
-bounded sample: the first texts of each language in the order of a hash of doc_id.
+languages within the chosen family then separate close relatives. Where many families or
+languages meet, similar ones form groups that are decided among first, so the number of
+machines grows with the languages and not with their pairs. Every labelled language is
+learned, from a bounded sample: its first texts in the order of a hash of doc_id.
 
 The prediction uses the text alone. A null text or one without a letter gets ``und``,
 as every text does when no labelled text was given. The result has one row for each row.
@@ -24,10 +26,12 @@ from pyspark.sql.types import StructType
 from channelmart.llm.text import by_size, text_bytes
 from channelmart.sources.tables import read_table
 
-#: Texts that the machines of one language learn from, at most.
-TEXTS_PER_LANGUAGE = 600
-#: Languages that are learned, at most: those with the most labelled texts.
-MAX_LANGUAGES = 100
+#: Texts that are learned from: of one language, and on one side of a machine, at most.
+TEXTS_PER_LANGUAGE, SIDE_TEXTS = 600, 1200
+#: Texts of all languages together, about: with many languages each gives fewer, but some.
+SAMPLE_TEXTS, LEAST_TEXTS = 60_000, 20
+#: Names that are decided among at once, at most.
+WIDEST = 12
 UNKNOWN = "und"
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -102,21 +106,56 @@ def fit_machine(one: str, other: str, rows: np.ndarray, is_one: np.ndarray, step
     return Machine(one, other, mean[:-1].astype(np.float32), float(mean[-1]))
 
 
-class Model(NamedTuple):
-    families: dict[str, list[str]]
-    between: list[Machine]
-    within: dict[str, list[Machine]]
-
-
-def fit(rows: np.ndarray, langs: np.ndarray) -> Model:
-    family = np.array([_FAMILY_OF.get(lang, lang) for lang in langs], dtype=object)
-    families = {f: sorted(set(langs[family == f])) for f in sorted(set(family))}
-
-    def pairs(names: list[str], labels: np.ndarray) -> list[Machine]:
-        chosen = ((a, b, (labels == a) | (labels == b)) for a, b in combinations(names, 2))
-        return [fit_machine(a, b, rows[own], labels[own] == a) for a, b, own in chosen]
-
-    return Model(families, pairs(list(families), family), {f: pairs(names, langs) for f, names in families.items()})
+class Choice(NamedTuple):
+    """Machines for each pair of ``names``; a name is a language or leads to a further choice."""
+
+    names: list[str]
+    machines: list[Machine]
+    below: dict[str, Choice]
+
+
+def _alike(rows: np.ndarray, labels: np.ndarray, names: list[str]) -> list[list[str]]:
+    """``names`` in ``WIDEST`` groups, each round one that is unlike the other centres."""
+    means = np.array([rows[labels == name].mean(axis=0) for name in names])
+    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
+    centres = [0]
+    while len(centres) < WIDEST:
+        near = (means @ means[centres].T).max(axis=1)
+        near[centres] = np.inf
+        centres.append(int(np.argmin(near)))
+    group = np.argmax(means @ means[centres].T, axis=1)
+    group[centres] = np.arange(WIDEST)
+    return [[names[i] for i in np.flatnonzero(group == k)] for k in range(WIDEST)]
+
+
+def _fit_choice(rows: np.ndarray, langs: np.ndarray, groups: dict[str, list[str]]) -> Choice:
+    """Machines for each pair of ``groups`` (languages by name), and the choices within them."""
+    name_of = {lang: name for name, own in groups.items() for lang in own}
+    labels = np.array([name_of.get(lang, "") for lang in langs], dtype=object)
+    if len(groups) > WIDEST:
+        parts = {f"group of {own[0]}": own for own in _alike(rows, labels, list(groups))}
+        below = {part: _fit_choice(rows, langs, {name: groups[name] for name in own}) for part, own in parts.items()}
+        groups = {part: [lang for name in own for lang in groups[name]] for part, own in parts.items()}
+        part_of = {name: part for part, own in parts.items() for name in own}
+        labels = np.array([part_of.get(name, "") for name in labels], dtype=object)
+    else:
+        below = {name: _fit_choice(rows, langs, {lang: [lang] for lang in own}) for name, own in groups.items() if own != [name]}
+    sides = {name: np.flatnonzero(labels == name) for name in groups}
+    sides = {name: own[:: -(-len(own) // SIDE_TEXTS)] for name, own in sides.items()}
+    machines = []
+    for a, b in combinations(groups, 2):
+        own = np.sort(np.concatenate([sides[a], sides[b]]))
+        machines.append(fit_machine(a, b, rows[own], labels[own] == a))
+    return Choice(list(groups), machines, below)
+
+
+def fit(rows: np.ndarray, langs: np.ndarray) -> Choice:
+    order = np.argsort(langs, kind="stable")
+    rows, langs = rows[order], langs[order]
+    families: dict[str, list[str]] = {}
+    for lang in sorted(set(langs)):
+        families.setdefault(_FAMILY_OF.get(lang, lang), []).append(lang)
+    return _fit_choice(rows, langs, dict(sorted(families.items())))
 
 
 def _vote(rows: np.ndarray, names: list[str], machines: list[Machine]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,17 +173,16 @@ def _vote(rows: np.ndarray, names: list[str], machines: list[Machine]) -> tuple[
     return best, sure[np.arange(len(rows)), best] if machines else np.ones(len(rows))
 
 
-def predict(model: Model, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lang, score = np.full(len(rows), UNKNOWN, dtype=object), np.zeros(len(rows))
-    if not model.families:
-        return lang, score
-    names = list(model.families)
-    chosen, sure = _vote(rows, names, model.between)
-    for i, family in enumerate(names):
+def predict(model: Choice, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not model.names:
+        return np.full(len(rows), UNKNOWN, dtype=object), np.zeros(len(rows))
+    chosen, score = _vote(rows, model.names, model.machines)
+    lang = np.array(model.names, dtype=object)[chosen]
+    for i, name in enumerate(model.names):
         own = np.flatnonzero(chosen == i)
-        within, surer = _vote(rows[own], model.families[family], model.within[family])
-        lang[own] = np.array(model.families[family], dtype=object)[within]
-        score[own] = sure[own] * surer
+        if name in model.below and len(own):
+            lang[own], surer = predict(model.below[name], rows[own])
+            score[own] *= surer
     return lang, score
 
 
@@ -154,25 +192,21 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column("lang"), [row.tobytes() for row in rows]], names=["lang", "row"])
 
 
-def learn_languages(labelled: DataFrame) -> Model:
-    """Fit the machines on a bounded sample of ``labelled`` (doc_id, text, lang)."""
+def learn_languages(labelled: DataFrame) -> Choice:
+    """Fit the machines for all languages on a bounded sample of ``labelled`` (doc_id, text, lang)."""
     usable = labelled.where("lang is not null and text is not null")
-    largest = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).toArrow()
-    langs = largest.column("lang").to_pylist()
+    each = min(TEXTS_PER_LANGUAGE, max(LEAST_TEXTS, SAMPLE_TEXTS // max(1, usable.select("lang").distinct().count())))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.where(F.col("lang").isin(langs)).select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang")
-    )
-    sample = usable.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])  # at most 60,000 keys
+    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each).select("doc_id", "lang")
+    sample = usable.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
     found = sample.select("lang", "text").mapInArrow(_sampled_features, "lang string, row binary").toArrow()
     if not found.num_rows:
-        return Model({}, [], {})
+        return Choice([], [], {})
     rows = np.frombuffer(b"".join(found.column("row").to_pylist()), "<f2").reshape(-1, _DIMS).astype(np.float32)
     return fit(rows, np.array(found.column("lang").to_pylist(), dtype=object))
 
 
-def _predict_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _predict_batches(batches: Iterator[pa.RecordBatch], model: Choice) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         texts = batch.column("text")
         lang, score = predict(model, features(texts))

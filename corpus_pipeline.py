@@ -22,7 +22,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter."""
     docs = docs.select(*COLUMNS)
-    return language.identify_languages(docs, docs.where(~language.held_out())).where(F.col("lang_pred") != language.UNKNOWN).select(*COLUMNS)
+    found = language.identify_languages(docs, docs.where(~language.held_out()))
+    # texts with letters are unknown too when no document has a language to learn from
+    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -117,6 +117,15 @@ def test_languages_are_told_apart(spark, docs):
     assert {r.lang_pred for r in language.identify_languages(docs, known.limit(0)).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    """Made-up languages of three words each, more than any machine decides among at once."""
+    words = {k: [f"{chr(97 + k % 26)}{chr(97 + k // 26)}{end}" for end in ("ko", "zu", "mi")] for k in range(110)}
+    rows = [(k * 10 + n, " ".join(words[k][n % 3 :] * 5), f"made-up {k}") for k in words for n in range(4 if k else 3)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.identify_languages(known, known).collect()
+    assert {r.lang_pred for r in got} == {r.lang for r in got}
+
+
 def test_disguised_personal_data_is_added(spark):
     """All addresses and numbers are made up for the test."""
     rows = [(i, f"write to user.{i}@mail{i % 7}.example.com or call +1 ({100 + i}) 555-{1000 + i} from 10.{i % 200}.3.{i % 99} now") for i in range(150)]
