@@ -247,13 +247,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([of[own], least[own]], names=["class", "component_id"])
 
 
-def may_be_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with the column among: false where doc_id is surely not one of ``ids``.
+def may_be_among(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``docs`` with the column among: false where ``column`` is surely not one of ``ids``.
 
     The ids set bits in a table of fixed size, which is broadcast. So a join with ``ids``
     need not shuffle most of the other documents. Ids may share a bit with others.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
     bits = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )

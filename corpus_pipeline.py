@@ -28,14 +28,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents linked by similarity keep the one with the smallest id; one without id stays."""
+    """Of documents linked by similarity keep the one with the smallest id; one without id stays.
+
+    An id may stand for several texts, so rows are linked and dropped by a key of id and text.
+    """
     folder = new_work_dir(spark, "pipeline-groups")
-    groups = storage.keep(jaccard_join.link_documents(docs, folder), f"{folder}/groups")
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    marked = jaccard_join.may_be_among(docs.select(*COLUMNS), others)
-    kept = marked.where("among").join(others, "doc_id", "left_anti").unionByName(marked.where("not among")).select(*COLUMNS)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    keyed = docs.select(*COLUMNS, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key"))
+    groups = storage.keep(jaccard_join.link_documents(keyed.select(F.col("key").alias("doc_id"), "text"), folder), f"{folder}/groups")
+    groups = groups.where("doc_id is not null").select(F.col("doc_id").alias("key"), "component_id")
+    joined = groups.where("key <> component_id")
+    members = storage.keep(joined.union(joined.select("component_id", "component_id")).distinct(), f"{folder}/linked-rows")
+    ids = jaccard_join.may_be_among(keyed.select("key", "doc_id"), members, "key").where("among").select("key", "doc_id")
+    first = members.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    others = storage.keep(members.select("key").join(first.select("first.key"), "key", "left_anti"), f"{folder}/others")
+    repeated = groups.groupBy("key").count().where("count > 1").select("key")
+    marked = jaccard_join.may_be_among(keyed, others.union(repeated), "key").withColumn("among", F.expr("among and key is not null"))
+    kept = marked.where("among").join(others, "key", "left_anti").dropDuplicates(["key"])
+    return kept.select(*COLUMNS).unionByName(marked.where("not among").select(*COLUMNS))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
