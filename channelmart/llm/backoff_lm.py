@@ -1,12 +1,14 @@
 """Scores of whole texts under a backoff n-gram model, run as a weighted automaton.
 
-Learning counts every word of the training texts by Spark aggregation. N-grams are kept
-where each of their words and they themselves reach a share of all tokens, which bounds
-their number by one over that share whatever the corpus holds. Kept n-grams become
-states: an arc carries a discounted log-probability, and a failure arc leads to the state
-of the next shorter history and carries its backoff weight. A text is scored in one pass
-from left to right. Words too rare for the automaton's own list take their counts from a
-join, so every count that a score uses is exact.
+Learning counts every word, pair and triple of the training texts by Spark aggregation, and
+keeps all pairs and triples seen at least ``MIN_GRAM`` times, so the model grows with the
+corpus. Each n-gram is an arc from its history with a discounted log-probability; a failure
+arc leads from a history to the next shorter one and carries its backoff weight.
+
+A text's path through the automaton costs the same as a sum over its n-grams: all failure
+arcs are taken in advance, and an n-gram with an arc of its own takes back what its arc
+saves. So arcs and weights stay in a Spark table, which the texts' n-grams are joined with.
+The most frequent ones are broadcast, which saves work and does not change the result.
 
 Words are lower-cased (A-Z); each text closes with one end token. Null texts count as
 empty. A null doc_id counts as the empty text where documents are split by its checksum.
@@ -16,7 +18,6 @@ An empty training set gives every token the same smoothed probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.llm import storage
-from channelmart.llm.text import by_size, hash_ranges, split_words
+from channelmart.llm.text import by_size, hash_ranges, split_words, window_hashes
 from channelmart.session import new_work_dir
 from channelmart.sources.tables import read_table
 
 #: Hash that stands for the end of a text.
 END = np.int64(-1)
-#: Shares of all tokens that a word needs for the broadcast list and for n-grams.
-LIST_SHARE, GRAM_SHARE = 2.0**-19, 2.0**-12
-#: Share of all tokens that an n-gram needs, and the least count.
-ARC_SHARE, MIN_GRAM = 2.0**-19, 2
+#: Share of all tokens that a word or n-gram needs to be broadcast; all others are joined.
+LIST_SHARE = 2.0**-19
+#: Times that an n-gram needs to be seen.
+MIN_GRAM = 2
 #: Taken off each n-gram count for what was not seen, and added to each word count.
 DISCOUNT, ADDED = 0.5, 0.1
 
@@ -75,139 +76,78 @@ class Lookup:
         return np.where(self.keys[place] == wanted, place, -1)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs and triples of listed words; a gram is its words' places in base 2**13, plus one each."""
-    place = Lookup(words)
-    for batch in batches:
-        grams = []
-        for part in by_size([batch]):
-            tokens, first = _token_hashes(part.column("text"))
-            at = place(tokens) + 1
-            ended = np.flatnonzero(tokens == END)
-            pair = (at[:-1] << 13) | at[1:]
-            full = (at[:-1] > 0) & (at[1:] > 0)
-            full[ended[:-1]] = False
-            triple = (pair[:-1] << 13) | at[2:]
-            grams += [pair[full], triple[full[:-1] & full[1:]]]
-        if grams:
-            yield _count(grams)
-
-
-class Automaton(NamedTuple):
-    """Arcs are keyed by state and word place; state 0 is the empty history."""
-
-    words: np.ndarray  # sorted hashes of the listed words
-    unigram: np.ndarray  # log10 probability of each
-    gram_place: np.ndarray  # each listed word's place among the words of n-grams, plus one, or 0
-    start: np.ndarray  # state after a lone word, by that place
-    arcs: np.ndarray  # sorted keys: state << 13 | place
-    cost: np.ndarray
-    target: np.ndarray
-    failure: np.ndarray  # state of the next shorter history
-    backoff: np.ndarray  # log10 weight of that step
-
-
-def build_automaton(words: np.ndarray, counts: np.ndarray, gram_words: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray, total: int, distinct: int) -> Automaton:
-    """States and arcs of the kept n-grams, with Katz backoff weights."""
-    unigram = np.log10((counts + ADDED) / (total + ADDED * (distinct + 1)))
-    gram_place = Lookup(gram_words)(words) + 1
-    by_place = np.zeros(len(gram_words) + 1)
-    of_place = np.zeros(len(gram_words) + 1)
-    by_place[gram_place], of_place[gram_place] = 10.0**unigram, counts
-    order = np.argsort(grams)
-    grams, gram_counts = grams[order], gram_counts[order].astype(float)
-    triple = grams >= 1 << 26
-    pairs, pair_counts = grams[~triple], gram_counts[~triple]
-    triples, triple_counts = grams[triple], gram_counts[triple]
-    known = Lookup(pairs)
-    seen = (known(triples >> 13) >= 0) & (known(triples & (1 << 26) - 1) >= 0)
-    triples, triple_counts = triples[seen], triple_counts[seen]
-
-    lone = np.unique(pairs >> 13)  # histories of one word, then of two
-    double = np.unique(triples >> 13)
-    start = np.zeros(len(gram_words) + 1, np.int64)
-    start[lone] = 1 + np.arange(len(lone))
-    states = 1 + len(lone) + len(double)
-    failure, backoff = np.zeros(states, np.int64), np.zeros(states)
-    failure[1 + len(lone) :] = start[double & 8191]
-    two = Lookup(double)
+def _pairs_and_triples(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First token, key, history and shorter n-gram of all pairs, then of all triples, within texts."""
+    shorter, inside = tokens, tokens != END
+    for size in (2, 3):
+        keys = window_hashes(tokens.view(np.uint64), size).view(np.int64)
+        at = np.flatnonzero(inside[: len(keys)])
+        yield at, keys[at], shorter[:-1][at], shorter[1:][at]
+        shorter, inside = keys, inside[:-1] & inside[1:]
 
-    def weights(state: np.ndarray, chance: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        left = 1 - np.bincount(state, chance, states)
-        return np.log10(np.maximum(left, 1e-9) / np.maximum(1 - np.bincount(state, shorter, states), 1e-9))
 
-    pair_state = start[pairs >> 13]
-    pair_chance = (pair_counts - DISCOUNT) / of_place[pairs >> 13]
-    backoff += np.where(np.arange(states) <= len(lone), weights(pair_state, pair_chance, by_place[pairs & 8191]), 0)
-    triple_state = 1 + len(lone) + two(triples >> 13)
-    triple_chance = (triple_counts - DISCOUNT) / pair_counts[known(triples >> 13)]
-    shorter = pair_chance[known(triples & (1 << 26) - 1)]
-    backoff += np.where(np.arange(states) > len(lone), weights(triple_state, triple_chance, shorter), 0)
-    backoff[0] = 0
-
-    def reached(pair: np.ndarray) -> np.ndarray:
-        at = two(pair)
-        return np.where(at >= 0, 1 + len(lone) + at, start[pair & 8191])
-
-    arcs = np.concatenate([pair_state << 13 | pairs & 8191, triple_state << 13 | triples & 8191])
-    order = np.argsort(arcs)
-    cost = np.log10(np.concatenate([pair_chance, triple_chance]))[order]
-    target = np.concatenate([reached(pairs), reached(triples & (1 << 26) - 1)])[order]
-    return Automaton(words, unigram, gram_place, start, arcs[order], cost, target, failure, backoff)
+def _count_grams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [list(_pairs_and_triples(_token_hashes(part.column("text"))[0]))[size - 2][1:] for part in by_size([batch])]
+        if found:
+            keys, history, shorter = (np.concatenate(x) for x in zip(*found))
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.record_batch([keys, history[first], shorter[first], counts], names=["token", "history", "shorter", "n"])
 
 
-def traverse(model: Automaton, listed: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """log10 probability of each token given all before it in its text; unlisted ones without their own share.
+def learn_costs(training: DataFrame, words: DataFrame, total: int, distinct: int, folder: str) -> DataFrame:
+    """What each known word and n-gram adds to a text's score: token, n, is_word, base, extra.
 
-    A word outside all n-grams leads back to the empty history. So texts are cut after
-    such words, and all cuts advance together, one token in each step.
+    base is a word's log10 probability beyond that of an unknown word; extra is what
+    failure arcs out of the n-gram, and the arc that it may have itself, add to it.
     """
-    place = np.where(listed >= 0, model.gram_place[listed], 0) if len(model.words) else np.zeros(len(listed), np.int64)
-    out = np.where(listed >= 0, model.unigram[listed], 0.0) if len(model.words) else np.zeros(len(listed))
-    begins = np.zeros(len(listed) + 1, bool)
-    begins[first] = True
-    begins[1:] |= np.append(place == 0, False)[:-1]
-    at = np.flatnonzero(begins[:-1])
-    state = np.zeros(len(at), np.int64)
-    find = Lookup(model.arcs)
-    while len(at):
-        word, now, spent = place[at], state, np.zeros(len(at))
-        arc = np.full(len(at), -1)
-        open_ = np.flatnonzero(now > 0)
-        while len(open_):
-            hit = np.where(word[open_] > 0, find(now[open_] << 13 | word[open_]), -1)
-            arc[open_] = hit
-            open_ = open_[hit < 0]
-            spent[open_] += model.backoff[now[open_]]
-            now[open_] = model.failure[now[open_]]
-            open_ = open_[now[open_] > 0]
-        taken = arc >= 0
-        out[at] = spent + np.where(taken, model.cost[arc] if len(model.cost) else 0.0, out[at])
-        state = np.where(taken, model.target[arc] if len(model.target) else 0, model.start[word])
-        more = ~begins[at + 1]
-        at, state = at[more] + 1, state[more]
-    return out
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Automaton) -> Iterator[pa.RecordBatch]:
-    place = Lookup(model.words)
+    chance = (F.col("n") + ADDED) / F.lit(total + ADDED * (distinct + 1))
+    lower = words.select("token", "n", chance.alias("p"), F.lit(0.0).alias("saved"))
+    parts = []
+    for size in (2, 3):
+        counted = training.mapInArrow(lambda b, size=size: _count_grams(b, size), "token long, history long, shorter long, n long")
+        grams = counted.groupBy("token").agg(F.first("history").alias("history"), F.first("shorter").alias("shorter"), F.sum("n").alias("n"))
+        arcs = storage.keep(
+            grams.where(F.col("n") >= MIN_GRAM)
+            .join(lower.select(F.col("token").alias("history"), F.col("n").alias("times")), "history")
+            .join(lower.select(F.col("token").alias("shorter"), F.col("p").alias("shorter_p")), "shorter")
+            .select("token", "history", "n", "shorter_p", ((F.col("n") - DISCOUNT) / F.col("times")).alias("p")),
+            f"{folder}/arcs-{size}",
+        )
+        left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("p", "shorter_p")]
+        backoff = storage.keep(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("backoff")), f"{folder}/backoff-{size}")
+        parts.append(lower.join(backoff.withColumnRenamed("history", "token"), "token", "left").select(
+            "token", "n", F.lit(size == 2).alias("is_word"),
+            (F.log10(F.col("p") / F.lit(ADDED / (total + ADDED * (distinct + 1)))) if size == 2 else F.lit(0.0)).alias("base"),
+            (F.col("saved") + F.coalesce("backoff", F.lit(0.0))).alias("extra"),
+        ))
+        saved = F.log10(F.col("p") / F.col("shorter_p")) - F.col("backoff")
+        lower = arcs.join(backoff, "history").select("token", "n", "p", saved.alias("saved"))
+    parts.append(lower.select("token", "n", F.lit(False).alias("is_word"), F.lit(0.0).alias("base"), F.col("saved").alias("extra")))
+    return storage.keep(parts[0].union(parts[1]).union(parts[2]), f"{folder}/costs")
+
+
+def _score(batches: Iterator[pa.RecordBatch], keys: np.ndarray, is_word: np.ndarray, base: np.ndarray, extra: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums over the listed words and n-grams of each text, and the list of its others."""
+    find = Lookup(keys)
+    is_word, base, extra = (np.append(x, 0) for x in (is_word, base, extra))  # the last for those not listed
     for batch in by_size(batches):
         tokens, first = _token_hashes(batch.column("text"))
-        listed = place(tokens)
-        known = np.where(listed >= 0, model.unigram[listed], 0.0) if len(model.words) else np.zeros(len(tokens))
-        rare = np.flatnonzero(listed < 0)
-        borders = np.searchsorted(rare, first).astype(np.int32)
+        doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
+        grams = [(at, key) for at, key, _, _ in _pairs_and_triples(tokens)]
+        wanted = np.concatenate([tokens, *(key for _, key in grams)])
+        doc = np.concatenate([doc, *(doc[at] for at, _ in grams)])
+        place = find(wanted)
+        rare = np.flatnonzero(place < 0)
+        rare = rare[np.argsort(doc[rare], kind="stable")]
+        borders = np.searchsorted(doc[rare], np.arange(batch.num_rows + 1)).astype(np.int32)
+        known, base_part, extra_part = (np.bincount(doc, x[place], batch.num_rows) for x in (is_word, base, extra))
         yield pa.record_batch(
             [
-                batch.column("doc_id"),
-                batch.column("held_out"),
-                np.diff(first),
-                np.add.reduceat((listed >= 0).astype(np.int64), first[:-1]),
-                np.add.reduceat(known, first[:-1]),
-                np.add.reduceat(traverse(model, listed, first), first[:-1]),
-                pa.ListArray.from_arrays(borders, tokens[rare]),
+                batch.column("doc_id"), batch.column("held_out"), np.diff(first), known.astype(np.int64), base_part, extra_part,
+                pa.ListArray.from_arrays(borders, wanted[rare]),
             ],
-            names=["doc_id", "held_out", "n_tokens", "listed", "base_part", "score_part", "rare"],
+            names=["doc_id", "held_out", "n_tokens", "known", "base", "extra", "rare"],
         )
 
 
@@ -218,38 +158,35 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         training.mapInArrow(_count_words, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), f"{folder}/words"
     )
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    listed = words.where(F.col("n") >= max(2, total * LIST_SHARE)).orderBy("token").toArrow()
-    tokens, counts = listed.column(0).to_numpy(), listed.column(1).to_numpy()
-    gram_words = tokens[counts >= max(2, total * GRAM_SHARE)]
-    grams = (
-        training.mapInArrow(lambda b: _count_grams(b, gram_words), "token long, n long")
-        .groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= max(MIN_GRAM, total * ARC_SHARE)).toArrow()
-    )
-    model = build_automaton(tokens, counts, gram_words, grams.column(0).to_numpy(), grams.column(1).to_numpy(), total, distinct)
+    costs = learn_costs(training, words, total, distinct, folder)
+    often = F.col("n") >= max(2, total * LIST_SHARE)
+    listed = costs.where(often).orderBy("token").select("token", F.col("is_word").cast("double"), "base", "extra").toArrow()
+    columns = [column.to_numpy() for column in listed.columns]
     parts = storage.keep(
         docs.select("doc_id", "held_out", "text")
         .mapInArrow(
-            lambda b: _score(b, model),
-            "doc_id long, held_out boolean, n_tokens long, listed long, base_part double, score_part double, rare array<long>",
+            lambda b: _score(b, *columns),
+            "doc_id long, held_out boolean, n_tokens long, known long, base double, extra double, rare array<long>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
         f"{folder}/parts",
     )
-    chance = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(total + ADDED * (distinct + 1)))
     rare = (
         parts.select("row", F.explode("rare").alias("token"))
-        .join(words.where(F.col("n") < max(2, total * LIST_SHARE)), "token", "left")
+        .join(costs.where(~often), "token")
         .groupBy("row")
-        .agg(F.sum(chance).alias("rare_score"), F.count("n").alias("rare_known"))
+        .agg(F.sum(F.col("is_word").cast("long")).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("extra").alias("rare_extra"))
     )
+    unknown = float(np.log10(ADDED / (total + ADDED * (distinct + 1))))
+    base = F.col("n_tokens") * F.lit(unknown) + F.col("base") + F.coalesce("rare_base", F.lit(0.0))
     return parts.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("listed") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        (F.col("score_part") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("extra") + F.coalesce("rare_extra", F.lit(0.0))).alias("score"),
     )
 
 

@@ -94,17 +94,47 @@ def test_model_scores_beat_single_words(spark, docs, scratch_dir):
     assert sum(r.score for r in got if r.held_out) > sum(r.base_score for r in got if r.held_out)
 
 
-def test_automaton_probabilities_sum_to_one():
-    """After any history the listed words and all others share one."""
-    words = np.array([-1, 5, 6, 7])
-    counts = np.array([20, 50, 60, 70])
-    pair = lambda a, b: (a << 13) | b
-    grams = np.array([pair(2, 3), pair(3, 4), pair(4, 2), (pair(2, 3) << 13) | 4])
-    model = backoff_lm.build_automaton(words, counts, words, grams, np.array([30, 25, 20, 12]), 200, 4)
-    for history in ([], [1], [2], [1, 2], [3, 1], [1, 3]):
-        each = [backoff_lm.traverse(model, np.array([*history, w]), np.array([0, len(history) + 1]))[-1] for w in range(4)]
-        rest = backoff_lm.traverse(model, np.array([*history, -1]), np.array([0, len(history) + 1]))[-1]
-        assert sum(10**p for p in each) + 10**rest * (1 - (10**model.unigram).sum()) == pytest.approx(1, abs=1e-6)
+def _plain_model(texts):
+    """log10 probability of a word (None ends a text) after a history of up to two words, from plain counts."""
+    counts = [Counter(), Counter(), Counter()]
+    for text in texts:
+        tokens = [*text.split(), None]
+        for size in (1, 2, 3):
+            counts[size - 1].update(tuple(tokens[i : i + size]) for i in range(len(tokens) - size + 1))
+    kept = [counts[0], *({g: n for g, n in c.items() if n >= 2} for c in counts[1:])]
+    total = sum(counts[0].values())
+
+    def chance(history, word):
+        if not history:
+            return (counts[0][(word,)] + 0.1) / (total + 0.1 * (len(counts[0]) + 1))
+        gram = (*history, word)
+        if gram in kept[len(history)]:
+            return (kept[len(history)][gram] - 0.5) / counts[len(history) - 1][history]
+        after = [g[-1] for g in kept[len(history)] if g[:-1] == history]
+        left = 1 - sum(chance(history, w) for w in after)
+        return chance(history[1:], word) * (left / (1 - sum(chance(history[1:], w) for w in after)) if after else 1)
+
+    return chance, counts[0]
+
+
+@pytest.mark.parametrize("share", [backoff_lm.LIST_SHARE, 0.02, 1.0])
+def test_scores_equal_those_of_all_ngrams_seen_twice(spark, scratch_dir, monkeypatch, share):
+    """Made-up texts; rare pairs count as well as frequent ones, wherever their costs are kept."""
+    monkeypatch.setattr(backoff_lm, "LIST_SHARE", share)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.5, rng.integers(0, 30)) % 40) for _ in range(60)]
+    texts += ["filler " * 6000, "rare pair here", "a rare pair here"]
+    chance, words = _plain_model(texts)
+    for history in ((), ("w1",), ("w1", "w1"), ("rare", "pair"), ("w2", "w1")):
+        unseen = chance(history, "never seen")
+        assert sum(chance(history, w) for (w,) in words) + unseen == pytest.approx(1)
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(900, "the rare pair never w1 w1 w2", True)]
+    got = backoff_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), scratch_dir + "/lm")
+    score = {r.doc_id: r.score for r in got.collect()}
+    for i, text, _ in rows:
+        tokens = [*text.split(), None]
+        if len(tokens) < 100:
+            assert score[i] == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, k - 2) : k]), w)) for k, w in enumerate(tokens)))
 
 
 def test_languages_are_told_apart(spark, docs):
