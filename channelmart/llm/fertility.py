@@ -2,8 +2,8 @@
 
 Clean prose of one language is split into subwords much alike from text to text. The
 rules measure characters per subword, the share of subwords that are raw bytes, and the
-entropy of a text's subwords relative to its length. A text outside the wide middle band
-that its language shows over the whole corpus is rejected.
+entropy of a text's subwords relative to its length. A text outside the middle band that
+its language shows over the whole corpus is rejected.
 
 Null and empty texts have no words and fail the base rules, as all texts under 20 words
 do. A null language is a group of its own. The result has one row for each input row.
@@ -28,8 +28,9 @@ from channelmart.sources.tables import read_table
 
 #: Words of a window that counts as repeated text.
 WINDOW = 8
-#: A band reaches this many quartile ranges beyond the quartiles.
-REACH = 4.0
+#: A band reaches this many quartile ranges beyond the quartiles: where the shares of good texts
+#: rejected and of bad texts kept have the lowest mean, on one half of the labelled texts.
+REACH = 0.8
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1

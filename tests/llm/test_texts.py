@@ -117,6 +117,13 @@ def _plain_model(texts):
     return chance, counts[0]
 
 
+def test_bands_tell_labelled_bad_texts_from_good_ones(spark, sf001, scratch_dir):
+    judged = fertility.judge_documents(read_table(spark, sf001, "documents"), VOCABULARY, scratch_dir + "/labelled")
+    rows = judged.where("not base_failed").join(read_table(spark, sf001, "labels"), "doc_id").collect()
+    kept = {quality: [r.kept for r in rows if r.quality == quality] for quality in (0, 1)}
+    assert sum(kept[0]) < 0.35 * len(kept[0]) and sum(kept[1]) > 0.85 * len(kept[1])
+
+
 @pytest.mark.parametrize("share", [backoff_lm.LIST_SHARE, 0.02, 1.0])
 def test_scores_equal_those_of_all_ngrams_seen_twice(spark, scratch_dir, monkeypatch, share):
     """Made-up texts; rare pairs count as well as frequent ones, wherever their costs are kept."""
