@@ -12,6 +12,7 @@ share a digest, the first licence name is given.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from importlib import resources
 from operator import or_
@@ -43,6 +44,21 @@ SPELLINGS = (
 #: Lines that state a copyright.
 COPYRIGHT_LINE = r"(?m)^[^a-z0-9\n]*(?:copyright\b[^\n]*(?:\(c\)|©|[0-9]{4})|\(c\)|©|all rights reserved)[^\n]*$"
 
+#: Titles that stand above short licences, or are left out; the first is that of the packaged text.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License", "zlib/libpng License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License", "The BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+#: Where a long licence begins below its title, and what comes before or after its terms.
+BODY = re.compile(r"(?m)^\s*(?:Preamble|TERMS AND CONDITIONS FOR USE|1\. Definitions|0\. PREAMBLE|Statement of Purpose|This version of the GNU)")
+APPENDIX = re.compile(r"(?m)^\s*(?:END OF TERMS AND CONDITIONS|Exhibit A - .*|EXHIBIT A -.*|The End|ADDENDUM: .*)$")
+#: The address in the packaged GNU licences, and those in older and newer copies.
+ADDRESS = re.compile(r"51\s+Franklin\s+St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA")
+FORMER_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "")
+
 
 def _replaced(text: Column, pattern: str, by: str, pieces: list[str]) -> Column:
     """``text`` with ``pattern`` replaced, trying it only on texts that hold one of ``pieces``."""
@@ -70,10 +86,23 @@ def with_digest(texts: DataFrame) -> DataFrame:
     return texts.withColumn("digest", digest)
 
 
+def usual_forms(licence: str, text: str) -> set[str]:
+    """``text`` as it is passed on: with and without title, appendix and numbers, and with former addresses."""
+    if licence in TITLES:
+        body = text.removeprefix(TITLES[licence][0])
+        bodies = {body, re.sub(r"(?m)^\s*[0-9]\.\s", "", body)}
+        return {f"{title}\n\n{body}" for title in ("", *TITLES[licence]) for body in bodies}
+    starts = {0, *(m.start() for m in [BODY.search(text)] if m)}
+    ends = {len(text), *(place for m in APPENDIX.finditer(text) for place in m.span())}
+    parts = {text[start:end] for start in starts for end in ends}
+    return parts | {ADDRESS.sub(address, part) for part in parts for address in FORMER_ADDRESSES}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Short public licences that come with this package: licence, text."""
+    """Public licences that come with this package, in their usual forms: licence, text."""
     folder = resources.files("channelmart.llm") / "licence_texts"
-    rows = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+    texts = [(f.name.removesuffix(".txt").split("@")[0], f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    rows = sorted((licence, form) for licence, text in texts for form in usual_forms(licence, text))
     return spark.createDataFrame(rows, "licence string, text string")
 
 

@@ -8,6 +8,7 @@ import os
 import re
 
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -185,6 +186,19 @@ def test_licences_match_in_other_spelling(spark):
     assert got == {1: ("MIT", False), 2: ("Zlib", False), 3: (None, False), 4: (None, True), 5: (None, True), None: ("ISC", False)}
 
 
+def test_whole_licences_match_in_their_usual_forms(spark):
+    known = licences.known_licences(spark)
+    folder = resources.files("channelmart.llm") / "licence_texts"
+    text = {name: (folder / f"{name}.txt").read_text("utf-8") for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC0-1.0")}
+    body = text["MIT"].removeprefix("MIT License")
+    docs = [("MIT", body), ("MIT", "The MIT License (MIT)" + body), ("BSD-3-Clause", "BSD 3-Clause License\n\n" + text["BSD-3-Clause"])]
+    docs += [("Apache-2.0", text["Apache-2.0"].split("   APPENDIX:")[0]), ("GPL-2.0", text["GPL-2.0"].split("How to Apply These")[0])]
+    docs += [(name, whole) for name, whole in text.items()] + [(None, text["GPL-3.0"][:20_000])]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(docs)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.match_licences(table, known).collect()}
+    assert [got[i] for i in range(len(docs))] == [name for name, _ in docs]
+
+
 def test_archive_round_trip(spark, scratch_dir):
     """Pages are made up; some share a url or a payload."""
     shared, short = "<p>ü</p>" * 200, "<p>short</p>"
