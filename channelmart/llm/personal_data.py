@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,18 +86,29 @@ def plain_spans(text: str) -> list[Span]:
 
 
 _WORD = re.compile(r"\S+")
-_TRIGGER = re.compile(r"[0-9@]|^[(\[{](?:at|dot)[)\]}]", re.IGNORECASE)
+#: What a disguised find can be near to: digits, at signs, bracketed signs in words, and addresses as they
+#: are spoken. ``at`` before a plain host name is not one: people also look at example.com.
+_SPOKEN = r"\bat\s+[\w-]+(?:\s+dot\s+[\w-]+)+"
+_MARK = re.compile(r"[0-9@]++|[(\[{]\s*(?:at|dot|\.)\s*[)\]}]|" + _SPOKEN, re.IGNORECASE)
 _EDGE = re.compile(r"[^\w+(]*(.*?)[^\w)]*$", re.DOTALL)
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Words with a digit or an at sign, together with one word on each side."""
+    """Words with a mark, together with one word on each side.
+
+    A stretch of ``MAX_STRETCH`` words or more goes on in the next one, which begins with its
+    last ``MAX_WORDS - 1`` words: no span is cut in both.
+    """
     near: list[tuple[int, int]] = []
     before = None
     open_ = False
+    marks = (m.span() for m in _MARK.finditer(text))
+    mark = next(marks, None)
     for m in _WORD.finditer(text):
         word = m.span()
-        if _TRIGGER.search(m[0]):
+        while mark and mark[1] <= word[0]:
+            mark = next(marks, None)
+        if mark and mark[0] < word[1]:
             if not open_ and before is not None and (not near or near[-1] != before):
                 near.append(before)
             near.append(word)
@@ -109,7 +121,7 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
             near = []
         if len(near) >= MAX_STRETCH:
             yield near
-            near, open_ = [], False
+            near = near[1 - MAX_WORDS :]
         before = word
     if near:
         yield near
@@ -217,7 +229,7 @@ def rewritten(kind: int, span: str) -> list[str]:
     """Other ways to write a plain find, as people do to hide it from patterns."""
     if kind == 0:
         name, _, host = span.partition("@")
-        return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name} (at) {host}", f"{name}[at]{host}"]
+        return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name} (at) {host}", f"{name}[at]{host}", f"{name} at {host.replace('.', ' dot ')}"]
     if kind == 1:
         return [span.replace(".", "[.]"), span.replace(".", " dot ")]
     if kind == 2:
@@ -275,13 +287,19 @@ def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     plain = plain_spans(text)
     added = []
     if len(field.weights):
+        settled = 0
         for words in stretches(text):
-            if all(any(s.start <= a and b <= s.end for s in plain) or not _TRIGGER.search(text[a:b]) for a, b in words):
+            # a span that begins in the words shared with the next stretch is left to that one
+            limit = words[1 - MAX_WORDS][0] if len(words) >= MAX_STRETCH else len(text)
+            words = [word for word in words if word[0] >= settled]
+            if not words or all(any(s.start <= a and b <= s.end for s in plain) for a, b in (m.span() for m in _MARK.finditer(text, words[0][0], words[-1][1]))):
                 continue
             lattice = _lattice(text, words, field.rows)
             scores = _scores(lattice, field.weights)
             scores[:, 1:] -= CAUTION
-            added += [s for s in best_spans(lattice, scores) if all(s.end <= p.start or p.end <= s.start for p in plain)]
+            best = [s for s in best_spans(lattice, scores) if s.start < limit]
+            settled = max([settled, *(s.end for s in best)])
+            added += [s for s in best if all(s.end <= p.start or p.end <= s.start for p in plain)]
     return plain, sorted([*plain, *added])
 
 
@@ -296,9 +314,10 @@ def _find(batches: Iterator[pa.RecordBatch], field: Field) -> Iterator[pa.Record
     for batch in by_size(batches):
         data, offsets = text_bytes(batch.column("text"))
         hits = np.concatenate([[0], np.cumsum(_MAY_HOLD[data])])[offsets]
+        spoken = pc.match_substring_regex(batch.column("text"), r"\sdot\s", ignore_case=True).fill_null(False)
         counts = np.zeros((len(KINDS), batch.num_rows), np.int64)
         base, every = [""] * batch.num_rows, [""] * batch.num_rows
-        for i in np.flatnonzero(np.diff(hits)).tolist():
+        for i in np.flatnonzero((np.diff(hits) > 0) | spoken.to_numpy(zero_copy_only=False)).tolist():
             plain, spans = all_spans(batch.column("text")[i].as_py(), field)
             for span in plain:
                 counts[span.kind, i] += 1

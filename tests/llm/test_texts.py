@@ -177,6 +177,19 @@ def test_disguised_personal_data_is_added(spark):
     assert got[904].base == "card:0:19"
 
 
+def test_disguises_are_found_in_words_and_in_long_lists(spark):
+    """All addresses and numbers are made up for the test."""
+    names, hosts = "jane otto maria li sam noor eve ivan".split(), "example.org example.com mail.example.net".split()
+    rows = [(i, f"write to {names[i % 8]}@{hosts[i % 3]} or call +1 ({100 + i}) 555-{1000 + i} now") for i in range(150)]
+    rows += [(900, "write to jane[at]example.org today"), (901, "write to jane at example dot com today"), (902, "look at the red dot now")]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[900], got[901], got[902]) == ("email:9:28", "email:9:32", "")
+    one = "0044 20 7946 0958 or "
+    _, found = personal_data.all_spans("of 5 or " + one * 40, personal_data.fit_field([text for _, text in rows[:150]]))
+    # the number before the list only moves it against the stretches
+    assert {(3, k * len(one) + 8, k * len(one) + 25) for k in range(1, 40)} <= set(found)
+
+
 def test_licences_match_in_other_spelling(spark):
     known = licences.known_licences(spark)
     text = {r.licence: r.text for r in known.collect()}
