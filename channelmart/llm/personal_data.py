@@ -19,17 +19,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmart.llm.text import by_size, text_bytes
 from channelmart.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words of the longest span, and of the stretch that is decoded at once.
-MAX_WORDS, MAX_STRETCH = 8, 40
-#: Documents that the model is fitted on, about; each gives at most so many stretches.
-SAMPLE_DOCS, SAMPLE_STRETCHES = 4000, 600
+#: Words and characters of the longest span, and words of the stretch that is decoded at once.
+MAX_WORDS, MAX_CHARS, MAX_STRETCH = 8, 300, 40
+#: Documents that the model is fitted on, about, and stretches taken from them for each kind and for none.
+SAMPLE_DOCS, SAMPLE_STRETCHES = 4000, 120
 #: Advantage in log-probability that a span needs over its words alone.
 CAUTION = 2.0
 
@@ -89,8 +89,9 @@ _WORD = re.compile(r"\S+")
 #: What a disguised find can be near to: digits, at signs, bracketed signs in words, and addresses as they
 #: are spoken. ``at`` before a plain host name is not one: people also look at example.com.
 _SPOKEN = r"\bat\s+[\w-]+(?:\s+dot\s+[\w-]+)+"
-_MARK = re.compile(r"[0-9@]++|[(\[{]\s*(?:at|dot|\.)\s*[)\]}]|" + _SPOKEN, re.IGNORECASE)
-_EDGE = re.compile(r"[^\w+(]*(.*?)[^\w)]*$", re.DOTALL)
+_DISGUISE = re.compile(r"[(\[{]\s*(?:at|dot|\.)\s*[)\]}]|" + _SPOKEN, re.IGNORECASE)
+_MARK = re.compile(r"[0-9@]++|" + _DISGUISE.pattern, re.IGNORECASE)
+_OPENS = re.compile(r"[\w+(]")
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -167,16 +168,30 @@ class Lattice(NamedTuple):
     rows: list[list[int]]
 
 
+def _core(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """A word without the signs around it, found from both ends."""
+    opens = _OPENS.search(text, start, end)
+    if not opens:
+        return None
+    while not (text[end - 1].isalnum() or text[end - 1] in "_)") and end > opens.start():
+        end -= 1
+    return opens.start(), end
+
+
 def _lattice(text: str, words: list[tuple[int, int]], rows: dict[str, int], learn: bool = False) -> Lattice:
     first, last, at, found = [], [], [], []
+    cores = [_core(text, *word) for word in words]
     for i in range(len(words)):
         before = text[slice(*words[i - 1])] if i else ""
         for j in range(i, min(len(words), i + MAX_WORDS)):
             if j > i and words[j][0] - words[j - 1][1] > 2:
                 break
-            core = _EDGE.match(text, words[i][0], words[j][1])
-            start, end = core.span(1) if core and core[1] else (words[i][0], words[j][1])
-            names = _features(text, start, end, j - i + 1, before)
+            inner = [core for core in cores[i : j + 1] if core]
+            start = inner[0][0] if inner else words[i][0]
+            end = max([core[1] for core in inner if core[1] > core[0]], default=start)
+            if end <= start:
+                start, end = words[i][0], words[j][1]
+            names = _features(text, start, end, j - i + 1, before) if end - start <= MAX_CHARS else []
             found.append([rows.setdefault(n, len(rows)) for n in names] if learn else [rows[n] for n in names if n in rows])
             first.append(i)
             last.append(j)
@@ -242,8 +257,6 @@ def fit_field(texts: list[str], rounds: int = 12) -> Field:
     rows: dict[str, int] = {}
     cases = []
     for text in texts:
-        if len(cases) >= SAMPLE_STRETCHES:
-            break
         spans = plain_spans(text)
         variants = [(text, spans)]
         for span in spans[:3]:
@@ -303,6 +316,23 @@ def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     return plain, sorted([*plain, *added])
 
 
+def _sample_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of ordinary length, each with the kind of its first plain find, or -1.
+
+    Without a plain find, a disguised address would teach the model to pass over its like.
+    """
+    for batch in by_size(batches):
+        kinds, found = [], []
+        for text in batch.column("text").to_pylist():
+            for words in stretches(text or ""):
+                part = text[words[0][0] : words[-1][1]]
+                kind = min((s.kind for s in plain_spans(part)), default=-1)
+                if len(part) <= MAX_STRETCH * MAX_CHARS // 10 and (kind >= 0 or not _DISGUISE.search(part)):
+                    found.append(part)
+                    kinds.append(kind)
+        yield pa.record_batch([pa.array(kinds, pa.int64()), pa.array(found, pa.string())], names=["kind", "stretch"])
+
+
 def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in spans)
 
@@ -330,7 +360,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     share = max(1, docs.count() // SAMPLE_DOCS)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).where(F.col("text").rlike("[0-9@]"))
-    texts = sample.select("text").orderBy("text").limit(SAMPLE_DOCS).toArrow().column("text").to_pylist()
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("stretch"), "stretch")
+    chosen = sample.mapInArrow(_sample_stretches, "kind long, stretch string").distinct().withColumn("n", F.row_number().over(order))
+    texts = chosen.where(F.col("n") <= SAMPLE_STRETCHES).orderBy("n", "kind").select("stretch").toArrow().column("stretch").to_pylist()
     field = fit_field(texts)
     schema = "doc_id long, " + ", ".join(f"{k} long" for k in KINDS) + ", base string, spans string"
     return docs.mapInArrow(lambda b: _find(b, field), schema)

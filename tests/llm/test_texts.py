@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 
 from collections import Counter
 from importlib import resources
@@ -232,3 +233,36 @@ def test_archive_round_trip(spark, scratch_dir):
     places = archive.find_captures(one, scratch_dir)
     assert {r.key for r in places.collect()} == {"com,example,host3):80/a?b=3"}
     assert places.count() == sum(i % 7 == 3 and i % 50 == 3 for i in range(2500))
+
+
+def test_plain_finds_equal_the_patterns_on_random_signs(spark):
+    """Made-up strings of the signs that patterns are about, against the patterns applied as written."""
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def digits(found):
+        return re.sub("[^0-9]", "", found)
+
+    def luhn(number):
+        return sum(int(c) if k % 2 == 0 else sum(map(int, str(2 * int(c)))) for k, c in enumerate(reversed(number))) % 10 == 0
+
+    passes = [
+        lambda m: True,
+        lambda m: all(int(part) <= 255 for part in m.split(".")),
+        lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m)),
+        lambda m: 9 <= len(digits(m)) <= 15,
+    ]
+    rng = np.random.default_rng(5)
+    for signs in ("a1@.-+ ", "0123456789- ", "12.+() -", "a@b.%_ é\n"):
+        for _ in range(1500):
+            text = "".join(rng.choice(list(signs), rng.integers(0, 60)))
+            want = [(kind, *m.span()) for kind, p in enumerate(patterns) for m in re.finditer(p, text) if passes[kind](m[0])]
+            assert [tuple(s) for s in personal_data.plain_spans(text)] == want, text
+
+
+def test_very_long_words_take_little_time(spark):
+    """A made-up word of a million signs beside a number."""
+    field = personal_data.fit_field(["write to jane@example.org or +1 (202) 555-0147 now"] * 5)
+    begun = time.process_time()
+    for sign in "-+(.a1":
+        personal_data.all_spans("call 5 " + sign * 1_000_000 + " 7 today", field)
+    assert time.process_time() - begun < 30
