@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from channelmart.llm import storage
 from channelmart.llm.text import by_size, hash_ranges, mix, runs, split_words, text_bytes, window_hashes
-from channelmart.llm.tokens import subword_encoder
+from channelmart.llm.subwords import subword_encoder
 from channelmart.session import new_work_dir
 from channelmart.sources.tables import read_table
 

@@ -20,6 +20,7 @@ nothing and get a null component. Rows that repeat a doc_id are texts of their o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,18 @@ from channelmart.sources.tables import read_table
 #: Shingles whose frequency decides their place in the filing order: the most frequent ones.
 #: All others count as equally rare, which changes the work but not the result.
 MAX_FREQUENT = 1 << 18
-#: Texts of one Arrow batch that hold a shingle before it is counted as frequent.
-REPEATED = 3
+#: Parts of about a megabyte that are counted together, and how many of their texts have to hold a shingle.
+COUNTED_PARTS, REPEATED = 8, 3
 #: Bits of the broadcast filter on document ids: 8 MB.
 FILTER_BITS = 1 << 26
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a batch hold, with their number."""
-    for batch in batches:
-        sets = [shingle_sets(part.column("text"))[0] for part in by_size([batch])]
-        found = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.int64)
+    """Shingles that several texts of some consecutive ones hold, with their number."""
+    parts = by_size(batches)
+    while sets := [shingle_sets(part.column("text"))[0] for part in islice(parts, COUNTED_PARTS)]:
+        found = np.concatenate(sets)
+        found.sort()
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else found
         count = np.diff(first, append=len(found))
         often = count >= REPEATED

@@ -12,9 +12,7 @@ import os
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from channelmart.llm.text import SPACES, hash_ranges, ragged, runs, text_bytes
@@ -25,7 +23,7 @@ _KIND[list(SPACES)] = 0
 _KIND[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = _LETTER
 _KIND[list(b"!#$%&()*+,-./:;=?@[]^_`{}~")] = _SIGN  # not ' < > | that contractions and special tokens hold
 #: Pieces kept by a worker before it starts afresh.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 500_000
 
 
 def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,15 +46,18 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 class KnownPieces:
-    """Ids of the pieces that this worker has met, encoding each of them once."""
+    """Ids of the pieces that this worker has met, encoding each of them once.
+
+    They lie in plain arrays sorted by hash, about 30 bytes for each piece.
+    """
 
     def __init__(self) -> None:
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes = np.empty(0, np.uint64)
         self.at = np.empty(0, np.int64)
-        self.count = np.empty(0, np.int64)
+        self.count = np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
     def _encode(self, found: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,24 +68,22 @@ class KnownPieces:
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, plain: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given byte ranges in a row, and their number for each range."""
-        which, distinct = pd.factorize(hashes)
-        first = np.empty(len(distinct), np.int64)
-        first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
-        if len(self.places) + len(distinct) > MAX_PIECES:
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > MAX_PIECES:
             self._clear()
-        keys, known = distinct.tolist(), self.places.get
-        place = np.array([known(key, -1) for key in keys], np.int64)
-        new = np.flatnonzero(place < 0)
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != distinct)
+        new = np.union1d(new, np.flatnonzero(place == len(self.hashes)))
         if len(new):
-            raw, at = data.tobytes(), first[new]
-            found = [raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist())]
-            ids, counts = self._encode(found, plain[at])
-            place[new] = np.arange(len(self.at), len(self.at) + len(new))
-            self.places.update(zip([keys[i] for i in new], place[new].tolist()))
-            self.at = np.concatenate([self.at, np.cumsum(counts) - counts + len(self.ids)])
-            self.count = np.concatenate([self.count, counts])
+            found = [data[s:e].tobytes().decode() for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            ids, counts = self._encode(found, plain[first[new]])
+            before = place[new]
+            self.hashes = np.insert(self.hashes, before, distinct[new])
+            self.at = np.insert(self.at, before, np.cumsum(counts) - counts + len(self.ids))
+            self.count = np.insert(self.count, before, counts)
             self.ids = np.concatenate([self.ids, ids])
-        counts = self.count[place][which]
+            place = np.searchsorted(self.hashes, distinct)
+        counts = self.count[place][which].astype(np.int64)
         return self.ids[ragged(self.at[place][which], counts)], counts
 
 
@@ -140,22 +139,3 @@ class WordEncoder(KnownPieces):
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker."""
     return WordEncoder(path)
-
-
-class SubwordEncoder(KnownPieces):
-    """Subword ids of single words by a sentencepiece model."""
-
-    def __init__(self, path: str) -> None:
-        self.model = SentencePieceProcessor(model_file=path)
-        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
-        super().__init__()
-
-    def _encode(self, found: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = self.model.encode(found, num_threads=1)
-        return np.array([i for ids in lists for i in ids], np.uint32), np.array([len(ids) for ids in lists], np.int64)
-
-
-@lru_cache(maxsize=2)
-def subword_encoder(path: str) -> SubwordEncoder:
-    """The encoder of this Python worker."""
-    return SubwordEncoder(path)
