@@ -17,8 +17,13 @@ from ..schemas import RECORD
 
 UTF8_BOM = bytes([0xEF, 0xBB, 0xBF])
 
-# The JSON reader's default refuses strings over 20 million characters.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# The JSON reader's defaults refuse strings over 20 million characters, and accept
+# single quotes and numbers such as NaN, which are not JSON.
+ANY_LENGTH = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Bytes counted as white space when deciding whether a file is empty.
 BLANK_PATTERN = r"\A[ \t\n\r\x0b\x0c]*\z"

@@ -32,33 +32,49 @@ def canonical_channel_name(username: Column, title: Column) -> Column:
     return F.lower(F.translate(picked, " ", "_"))
 
 
+def any_case(text: Column) -> Column:
+    """``text`` in a form that no change of letter case alters.
+
+    Some letters have a plain capital only (``ı`` and ``ſ`` become I and S), so
+    texts are put in upper case first. Spark drops an upper() right inside a lower(),
+    so something has to stand between them.
+    """
+    return F.lower(F.concat(F.upper(text), F.lit("")))
+
+
 def mentions(text: Column, keyword: str) -> Column:
     """True when ``keyword`` occurs in ``text`` as a literal substring, ignoring letter case.
 
     The keyword is a literal, so ``_`` and ``%`` carry no wildcard meaning.
     """
-    return F.contains(F.lower(text), F.lit(keyword.lower()))
+    return F.contains(any_case(text), F.lit(keyword.upper().lower()))
 
 
 def mentions_any(text: Column, keywords: Iterable[str] = PRODUCT_KEYWORDS) -> Column:
     """True when any keyword occurs in ``text``, ignoring case and word boundaries."""
-    lowered = F.lower(text)
+    lowered = any_case(text)
     cond = None
     for k in keywords:
-        c = F.contains(lowered, F.lit(k.lower()))
+        c = F.contains(lowered, F.lit(k.upper().lower()))
         cond = c if cond is None else (cond | c)
     if cond is None:
         return F.lit(False)
     return F.coalesce(cond, F.lit(False))
 
 
+def mentioned(text: Column, keywords: Iterable[str] = PRODUCT_KEYWORDS) -> Column:
+    """The keywords that occur in ``text``, as an array."""
+    hits = F.array(*[F.when(mentions(text, k), F.lit(k)) for k in keywords])
+    return F.filter(hits, lambda k: k.isNotNull())
+
+
 def channel_category(
     name: Column,
     rules: Sequence[tuple[Sequence[str], str]] = CATEGORY_RULES,
     default: str = DEFAULT_CATEGORY,
 ) -> Column:
     """Category of a channel name by ordered substring rules; the first match wins."""
-    lowered = F.lower(name)
+    lowered = any_case(name)
     expr = None
     for patterns, label in rules:
         cond = None

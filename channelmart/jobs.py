@@ -1,8 +1,8 @@
 """Registry of runnable jobs by name, for the command line and schedulers.
 
 Each entry is a function of ``(spark, tables_dir)`` returning a DataFrame.
-Jobs that need a detector or write to caller-chosen folders are run from
-Python instead (see ``plans.images.image_enrichment``, ``plans.ingest``).
+Jobs that write to caller-chosen folders are run from Python instead (see
+``plans.ingest`` and ``plans.increment``).
 """
 
 from __future__ import annotations
@@ -55,6 +55,9 @@ JOBS: dict[str, Job] = {
     "image_health_by_channel": images.image_health_by_channel,
     "orphan_images": images.orphan_images,
     "image_store_write": images.image_store_write,
+    "detect_objects": images.run_detector,
+    "image_enrichment": images.image_enrichment,
+    "enrich_new_images": images.enrich_new_images,
     "keyword_filter": reports.keyword_filter,
     "top_products": reports.top_products,
     "top_products_labeled": reports.top_products_labeled,
@@ -75,6 +78,8 @@ JOBS: dict[str, Job] = {
     "media_mix_by_channel": reports.media_mix_by_channel,
     "engagement_by_channel": reports.engagement_by_channel,
     "engagement_monthly": reports.engagement_monthly,
+    "price_trends_monthly": reports.price_trends_monthly,
+    "price_alerts": reports.price_alerts,
     "top_viewed_messages": reports.top_viewed_messages,
     "posting_hour_profile": reports.posting_hour_profile,
     "channel_lifecycle": reports.channel_lifecycle,

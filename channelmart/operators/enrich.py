@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.media import image_defect
 from ..schemas import FACT_COLUMNS
+from .membership import may_be_among
 
 
 def _has_path(col: str = "image_path"):
@@ -101,6 +102,11 @@ def detection_summary(runs: DataFrame, classes: DataFrame) -> DataFrame:
     return summarize(latest_runs(named_successful_runs(runs, classes)))
 
 
+def replace_detections(earlier: DataFrame, newer: DataFrame) -> DataFrame:
+    """Detection summaries with the rows of ``newer`` in place of those for the same image."""
+    return earlier.join(newer.select("image_path"), "image_path", "left_anti").unionByName(newer)
+
+
 def enrich_fact(fact: DataFrame, detections: DataFrame) -> DataFrame:
     """Fact rows take the labels and count of the detection with their (id, path).
 
@@ -179,16 +185,16 @@ def orphan_images(images: DataFrame, *referencing: DataFrame) -> DataFrame:
 def newly_fetched(fetches: DataFrame, images: DataFrame) -> DataFrame:
     """Images to add to the store: the earliest payload of every path that ``images`` lacks.
 
-    A fetch with a null payload failed. Payloads are reduced to one per path
-    before the shuffle, so a path fetched over and over costs little.
+    A fetch with a null payload failed. Which fetch counts is decided on paths and times
+    alone; only the payloads chosen, one for each new path, are shuffled.
     """
-    first = (
-        fetches.filter(F.col("payload").isNotNull() & F.col("image_path").isNotNull())
-        .groupBy("image_path")
-        .agg(F.min(F.struct("fetched_at", "payload")).alias("first"))
-    )
-    return first.join(images.select("image_path"), "image_path", "left_anti").select(
-        "image_path", F.col("first.fetched_at").alias("stored_at"), F.col("first.payload").alias("content")
+    got = fetches.filter(F.col("payload").isNotNull() & F.col("image_path").isNotNull())
+    first = got.groupBy("image_path").agg(F.min("fetched_at").alias("fetched_at"))
+    first = first.join(images.select("image_path"), "image_path", "left_anti")
+    marked = may_be_among(got, first, ["image_path", "fetched_at"]).filter("among")
+    chosen = marked.join(first, ["image_path", "fetched_at"]).groupBy("image_path", "fetched_at")
+    return chosen.agg(F.min(F.struct("payload", "message_id")).alias("first")).select(
+        "image_path", F.col("fetched_at").alias("stored_at"), F.col("first.payload").alias("content"), "first.message_id"
     )
 
 

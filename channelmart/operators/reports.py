@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
-from ..functions.text import DASHBOARD_KEYWORDS, PRODUCT_KEYWORDS, chart_label, mentions, mentions_any
+from ..functions.text import DASHBOARD_KEYWORDS, PRODUCT_KEYWORDS, chart_label, mentioned, mentions_any
 
 
 def keyword_filter(fact: DataFrame, keywords: Sequence[str] = PRODUCT_KEYWORDS) -> DataFrame:
@@ -92,11 +92,8 @@ def keyword_mentions(fact: DataFrame, keywords: Sequence[str] = PRODUCT_KEYWORDS
     Each row is expanded to the keywords it mentions (at most one row per
     keyword), counted per (keyword, channel), then per keyword.
     """
-    hits = F.array(
-        *[F.when(mentions(F.col("message_text"), k), F.lit(k)) for k in keywords]
-    )
     per_channel = (
-        fact.select("channel_name", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("keyword"))
+        fact.select("channel_name", F.explode(mentioned(F.col("message_text"), keywords)).alias("keyword"))
         .groupBy("keyword", "channel_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -116,13 +113,10 @@ def keyword_mentions_monthly(
     fact: DataFrame, keywords: Sequence[str] = PRODUCT_KEYWORDS
 ) -> DataFrame:
     """Matching rows per (year, month, keyword)."""
-    hits = F.array(
-        *[F.when(mentions(F.col("message_text"), k), F.lit(k)) for k in keywords]
-    )
     rows = fact.select(
         F.year("date_key").cast("int").alias("year"),
         F.month("date_key").cast("int").alias("month"),
-        F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("keyword"),
+        F.explode(mentioned(F.col("message_text"), keywords)).alias("keyword"),
     )
     return (
         rows.groupBy("year", "month", "keyword")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import detect, enrich, feed, warehouse
+from ..operators import detect, enrich, feed, tiles, warehouse
 from ..operators.membership import may_be_among
-from ..schemas import FACT_COLUMNS, IMAGE_FILE
+from ..schemas import FACT_COLUMNS, FACT_DDL, IMAGE_FILE
 from ..session import new_work_dir, utc_session
 from ..sources import lake
 from ..sources.tables import read_table
@@ -83,10 +84,17 @@ def orphan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.orphan_images(images, raw, landed)
 
 
+def all_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored images, and fetched ones that the store lacks."""
+    stored = read_table(spark, tables_dir, "image_files").select(*IMAGE_FILE.names)
+    fetched = enrich.newly_fetched(read_table(spark, tables_dir, "image_fetches"), stored)
+    return stored.unionByName(fetched.select(*IMAGE_FILE.names))
+
+
 def run_detector(
     spark: SparkSession,
     tables_dir: str,
-    factory: detect.DetectorFactory,
+    factory: detect.DetectorFactory | None = None,
     already_run: DataFrame | None = None,
 ) -> DataFrame:
     """Detector runs over every stored candidate image of the fact.
@@ -96,6 +104,8 @@ def run_detector(
     labels new images. Images are filtered and labelled where they are read, and
     only their labels are joined with the candidates: image bytes are never
     shuffled. The filter may let a few other images through, which that join drops.
+    Without a ``factory`` the tile detector runs, with the ``detector_weights`` table, and
+    fetched images that the store lacks are labelled too.
     """
     paths = (
         enrich.image_candidates(_fact(spark, tables_dir))
@@ -104,17 +114,21 @@ def run_detector(
     )
     if already_run is not None:
         paths = paths.join(already_run.select("image_path").distinct(), "image_path", "left_anti")
-    images = read_table(spark, tables_dir, "image_files").select(
-        "image_path", F.lit(None).cast("bigint").alias("message_id"), "content"
-    )
-    runs = detect.detect_objects(may_be_among(images, paths, ["image_path"]).filter("among"), factory)
+    nobody = F.lit(None).cast("bigint").alias("message_id")
+    images = all_images(spark, tables_dir) if factory is None else read_table(spark, tables_dir, "image_files")
+    images = images.select("image_path", nobody, F.current_timestamp().alias("run_at"), "content")
+    wanted = may_be_among(images, paths, ["image_path"]).filter("among")
+    if factory is None:
+        runs = tiles.detect_tiles(wanted, read_table(spark, tables_dir, "detector_weights"))
+    else:
+        runs = detect.detect_objects(wanted, factory)
     return runs.drop("message_id").join(paths, "image_path").select(*runs.columns)
 
 
 def image_enrichment(
     spark: SparkSession,
     tables_dir: str,
-    factory: detect.DetectorFactory,
+    factory: detect.DetectorFactory | None = None,
     out_dir: str | None = None,
     earlier_runs: DataFrame | None = None,
 ) -> DataFrame:
@@ -159,7 +173,69 @@ def image_store_write(spark: SparkSession, tables_dir: str, added_dir: str | Non
     fetches = read_table(spark, tables_dir, "image_fetches")
     spark.createDataFrame([], IMAGE_FILE).write.mode("append").parquet(target)
     stored = kept.unionByName(spark.read.schema(IMAGE_FILE).parquet(target))
-    enrich.newly_fetched(fetches, stored).write.mode("append").parquet(target)
+    enrich.newly_fetched(fetches, stored).select(*IMAGE_FILE.names).write.mode("append").parquet(target)
     stored = kept.unionByName(spark.read.schema(IMAGE_FILE).parquet(target))
     records = feed.feed_normalize(read_table(spark, tables_dir, "feed_messages"))
     return enrich.with_stored_images(records, fetches, stored)
+
+
+#: Partition column of a labelled fact that takes updates.
+MONTH = "posted_month"
+
+
+def write_labelled_fact(fact: DataFrame, fact_dir: str) -> None:
+    """Write ``fact`` in one folder for each month of posting; only months that it holds are replaced."""
+    month = F.date_format("date_key", "yyyy-MM")
+    (
+        fact.select(*FACT_COLUMNS, month.alias(MONTH))
+        .repartitionByRange(MONTH, "date_key", "message_id")
+        .sortWithinPartitions(MONTH, "date_key")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(fact_dir)
+    )
+
+
+def read_labelled_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """The fact that ``write_labelled_fact`` wrote, with its month of posting as text."""
+    return spark.read.schema(f"{FACT_DDL}, {MONTH} string").parquet(fact_dir)
+
+
+def add_labels(spark: SparkSession, fact_dir: str, detections: DataFrame, staging_dir: str) -> list[str]:
+    """Put ``detections`` on the rows of a stored fact that they belong to.
+
+    Only months with such a row are read in full and written again; the files of all
+    others stay as they are. Rows whose labels are up to date already do not count, so a
+    second run writes nothing. Returns the months written.
+    """
+    fact = read_labelled_fact(spark, fact_dir)
+    labels = detections.select("message_id", "image_path", F.col("detected_objects").alias("_new"))
+    stale = fact.join(labels, ["message_id", "image_path"]).filter(~F.col("detected_objects").eqNullSafe(F.col("_new")))
+    months = sorted(r[0] for r in stale.select(MONTH).distinct().collect())  # as many as the calendar has
+    if months:
+        staged = f"{staging_dir}/{uuid.uuid4().hex}"
+        enrich.enrich_fact(fact.filter(F.col(MONTH).isin(months)), detections).write.parquet(staged)
+        write_labelled_fact(spark.read.parquet(staged), fact_dir)
+    return months
+
+
+def enrich_new_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label the images fetched since the last enrichment, and add their labels to the stored fact.
+
+    The fact with its earlier labels is written first, then updated where a new image belongs
+    to one of its rows. Runs, and errors of images that cannot be read, are kept beside it.
+    """
+    utc_session(spark)
+    target = out_dir or new_work_dir(spark, "new-images")
+    fact_dir = f"{target}/fct_messages"
+    write_labelled_fact(enrich.enrich_fact(_fact(spark, tables_dir), _summary(spark, tables_dir)), fact_dir)
+    stored = read_table(spark, tables_dir, "image_files")
+    new = enrich.newly_fetched(read_table(spark, tables_dir, "image_fetches"), stored)
+    runs = tiles.detect_tiles(new.withColumnRenamed("stored_at", "run_at"), read_table(spark, tables_dir, "detector_weights"))
+    runs.write.parquet(f"{target}/runs")
+    runs = spark.read.parquet(f"{target}/runs")
+    log.warning("%s new images could not be read", runs.filter("error is not null").count())
+    enrich.detection_summary(runs, read_table(spark, tables_dir, "object_classes")).write.parquet(f"{target}/detections")
+    add_labels(spark, fact_dir, spark.read.parquet(f"{target}/detections"), f"{target}/staging")
+    return read_labelled_fact(spark, fact_dir).select(*FACT_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, enrich, reports, warehouse
+from ..operators import approx, enrich, prices, reports, warehouse
 from ..schemas import FACT_COLUMNS
 from ..session import utc_session
 from ..sources.tables import read_table
@@ -203,3 +203,13 @@ def approx_active_channels_monthly(spark: SparkSession, tables_dir: str, fact_di
 def channel_lifecycle(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
     """First and last posting day, active days and messages per channel."""
     return reports.channel_lifecycle(_fact(spark, tables_dir, fact_dir))
+
+
+def price_trends_monthly(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Number, minimum, median and maximum of quoted prices per month and product keyword."""
+    return prices.price_trends_monthly(_fact(spark, tables_dir, fact_dir))
+
+
+def price_alerts(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Offers priced far below what the market asked in the 30 days before."""
+    return prices.price_alerts(_fact(spark, tables_dir, fact_dir))

@@ -18,10 +18,10 @@ WITH stg AS (
   WHERE message_id IS NOT NULL AND channel_name IS NOT NULL AND message_date IS NOT NULL
 ), fct AS (
   SELECT message_id, channel_name,
-         CASE WHEN contains(lower(channel_name), 'lobelia') THEN 'Cosmetics & Health Products'
-              WHEN contains(lower(channel_name), 'tikvah') THEN 'General Promotions & Pharma'
-              WHEN contains(lower(channel_name), 'medical') THEN 'Medical Education & Tips'
-              WHEN contains(lower(channel_name), 'quora') OR contains(lower(channel_name), 'doctor')
+         CASE WHEN contains(lower(upper(channel_name)), 'lobelia') THEN 'Cosmetics & Health Products'
+              WHEN contains(lower(upper(channel_name)), 'tikvah') THEN 'General Promotions & Pharma'
+              WHEN contains(lower(upper(channel_name)), 'medical') THEN 'Medical Education & Tips'
+              WHEN contains(lower(upper(channel_name)), 'quora') OR contains(lower(upper(channel_name)), 'doctor')
                 THEN 'Doctors & Health Announcements'
               ELSE 'Other / Unknown' END AS channel_category,
          CAST(message_timestamp AS DATE) AS date_key,
@@ -31,9 +31,9 @@ WITH stg AS (
 """
 
 _PRODUCT = (
-    "(contains(lower(message_text), 'pill') OR contains(lower(message_text), 'cream') OR "
-    "contains(lower(message_text), 'drug') OR contains(lower(message_text), 'medicine') OR "
-    "contains(lower(message_text), 'cosmetic'))"
+    "(contains(lower(upper(message_text)), 'pill') OR contains(lower(upper(message_text)), 'cream') OR "
+    "contains(lower(upper(message_text)), 'drug') OR contains(lower(upper(message_text)), 'medicine') OR "
+    "contains(lower(upper(message_text)), 'cosmetic'))"
 )
 
 STAGED_MESSAGES_SQL = _BASE + "SELECT * FROM stg"
@@ -69,8 +69,8 @@ GROUP BY message_text ORDER BY count DESC, message_text LIMIT 10
 TOP_PRODUCTS_LABELED_SQL = _BASE + """
 SELECT message_text, count(*) AS count, substring(message_text, 1, 30) || '...' AS short_text
 FROM fct
-WHERE contains(lower(message_text), 'pill') OR contains(lower(message_text), 'cream')
-   OR contains(lower(message_text), 'drug') OR contains(lower(message_text), 'medicine')
+WHERE contains(lower(upper(message_text)), 'pill') OR contains(lower(upper(message_text)), 'cream')
+   OR contains(lower(upper(message_text)), 'drug') OR contains(lower(upper(message_text)), 'medicine')
 GROUP BY message_text ORDER BY count DESC, message_text LIMIT 10
 """
 
@@ -108,7 +108,7 @@ FROM fct GROUP BY 1 ORDER BY messages DESC, channel_category
 KEYWORD_MENTIONS_SQL = _BASE + """
 SELECT k.keyword, count(f.channel_name) AS messages, count(DISTINCT f.channel_name) AS channels
 FROM (VALUES ('pill'), ('cream'), ('drug'), ('medicine'), ('cosmetic')) k(keyword)
-LEFT JOIN fct f ON contains(lower(f.message_text), k.keyword)
+LEFT JOIN fct f ON contains(lower(upper(f.message_text)), k.keyword)
 GROUP BY k.keyword
 """
 
@@ -116,7 +116,7 @@ KEYWORD_MENTIONS_MONTHLY_SQL = _BASE + """
 SELECT CAST(year(f.date_key) AS INTEGER) AS year, CAST(month(f.date_key) AS INTEGER) AS month,
        k.keyword, count(*) AS messages
 FROM (VALUES ('pill'), ('cream'), ('drug'), ('medicine'), ('cosmetic')) k(keyword)
-JOIN fct f ON contains(lower(f.message_text), k.keyword)
+JOIN fct f ON contains(lower(upper(f.message_text)), k.keyword)
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 

@@ -71,6 +71,13 @@ FACT_COLUMNS = [
     "object_count",
 ]
 
+#: Columns of a stored message fact with their types.
+FACT_DDL = (
+    "message_id bigint, channel_name string, channel_category string, date_key date, "
+    "message_timestamp timestamp_ntz, message_text string, has_media boolean, image_path string, "
+    "views int, forwards int, loaded_at timestamp_ntz, detected_objects array<string>, object_count int"
+)
+
 DETECTIONS = StructType(
     [
         StructField("image_path", StringType()),
