@@ -80,6 +80,9 @@ JOBS: dict[str, Job] = {
     "engagement_monthly": reports.engagement_monthly,
     "price_trends_monthly": reports.price_trends_monthly,
     "price_alerts": reports.price_alerts,
+    "product_mentions": reports.product_mentions,
+    "rising_phrases_monthly": reports.rising_phrases_monthly,
+    "channel_influence": reports.channel_influence,
     "top_viewed_messages": reports.top_viewed_messages,
     "posting_hour_profile": reports.posting_hour_profile,
     "channel_lifecycle": reports.channel_lifecycle,

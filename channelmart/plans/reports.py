@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, enrich, prices, reports, warehouse
+from ..operators import approx, enrich, influence, phrases, prices, products, reports, warehouse
 from ..schemas import FACT_COLUMNS
-from ..session import utc_session
+from ..session import new_work_dir, utc_session
 from ..sources.tables import read_table
 
 
@@ -213,3 +213,18 @@ def price_trends_monthly(spark: SparkSession, tables_dir: str, fact_dir: str | N
 def price_alerts(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Offers priced far below what the market asked in the 30 days before."""
     return prices.price_alerts(_fact(spark, tables_dir, fact_dir))
+
+
+def product_mentions(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Product names from ad headlines, with all messages and channels that mention them."""
+    return products.product_mentions(_fact(spark, tables_dir, fact_dir), new_work_dir(spark, "products"))
+
+
+def rising_phrases_monthly(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Phrases whose share of messages rose most in each month."""
+    return phrases.rising_phrases_monthly(_fact(spark, tables_dir, fact_dir), new_work_dir(spark, "phrases"))
+
+
+def channel_influence(spark: SparkSession, tables_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Channels scored by how much others copy their product ads, directly or through others."""
+    return influence.channel_influence(_fact(spark, tables_dir, fact_dir), new_work_dir(spark, "influence"))
