@@ -1,42 +1,56 @@
 """Scores of whole texts under a backoff n-gram model, run as a weighted automaton.
 
-Learning counts every word, pair and triple of the training texts by Spark aggregation, and
-keeps all pairs and triples seen at least ``MIN_GRAM`` times, so the model grows with the
-corpus. Each n-gram is an arc from its history with a discounted log-probability; a failure
-arc leads from a history to the next shorter one and carries its backoff weight.
+States are the histories of up to two words. An arc reads a word and carries what its n-gram
+adds to the word's probability; a failure arc leads to the next shorter history and carries
+the weight of what the history leaves to it (interpolated absolute discounting). All pairs
+and triples seen ``MIN_GRAM`` times or more have arcs, so the model grows with the corpus.
 
-A text's path through the automaton costs the same as a sum over its n-grams: all failure
-arcs are taken in advance, and an n-gram with an arc of its own takes back what its arc
-saves. So arcs and weights stay in a Spark table, which the texts' n-grams are joined with.
-The most frequent ones are broadcast, which saves work and does not change the result.
+No task and not the driver ever holds the whole automaton. Texts are kept in blocks:
+
+1. Each block lists its distinct words, then pairs, then triples, with how often they occur
+   in it. The lists are sorted by history, packed, and cut into ranges of histories.
+2. For each range, one task adds up the lists of all blocks. It answers each block with the
+   total of every n-gram in its list, and what each history leaves to its failure arc.
+3. So each block gets exactly the arcs that its texts can take, and every text is walked from
+   left to right: the state after a word gives the failure weights for the next one.
+
+Triples are only listed if both their pairs may have been seen often enough. A bit table of
+fixed size tells that; with more pairs than bits it spares less work, but changes no result.
 
 Words are lower-cased (A-Z); each text closes with one end token. Null texts count as
 empty. A null doc_id counts as the empty text where documents are split by its checksum.
-An empty training set gives every token the same smoothed probability.
+An empty training set gives every token the same probability, an empty table no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.llm import storage
-from channelmart.llm.text import by_size, hash_ranges, split_words, window_hashes
+from channelmart.llm.phrases import bit_table, has_bit
+from channelmart.llm.text import by_size, hash_ranges, mix, split_words
 from channelmart.session import new_work_dir
 from channelmart.sources.tables import read_table
 
 #: Hash that stands for the end of a text.
 END = np.int64(-1)
-#: Share of all tokens that a word or n-gram needs to be broadcast; all others are joined.
-LIST_SHARE = 2.0**-19
-#: Times that an n-gram needs to be seen.
+#: Times that a pair or triple needs to be seen.
 MIN_GRAM = 2
 #: Taken off each n-gram count for what was not seen, and added to each word count.
 DISCOUNT, ADDED = 0.5, 0.1
+#: Bytes of text in a block, or one longer text.
+BLOCK_BYTES = 16 << 20
+#: Bits that tell apart the words after one history.
+WORD_BITS = np.uint64(40)
+_WORD_MASK = np.uint64((1 << 40) - 1)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,142 +66,227 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _count(tokens: list[np.ndarray]) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(tokens), return_counts=True)
-    return pa.record_batch([keys, counts], names=["token", "n"])
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes of their bytes, with their count and width in front."""
+    values = np.ascontiguousarray(values, "<u8")
+    width = (int(values.max()).bit_length() + 7) // 8 if len(values) else 0
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return np.array([len(values), width], "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield _count([_token_hashes(part.column("text"))[0] for part in by_size([batch])])
+def unpacked(data: bytes) -> np.ndarray:
+    count, width = np.frombuffer(data, "<i8", 2).tolist()
+    out = np.zeros((count, 8), np.uint8)
+    planes = pa.decompress(data[16:], count * width, "zstd", asbytes=True)
+    out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+    return out.view("<u8").ravel()
+
+
+BLOCK = "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, words binary"
+
+
+def _write_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
+    number = size = 0
+
+    def block() -> pa.RecordBatch:
+        rows = pa.Table.from_batches([part.select(["doc_id", "held_out"]) for part, _, _ in parts]).combine_chunks()
+        words, place, times = np.unique(np.concatenate([t for _, t, _ in parts]).view(np.uint64), return_inverse=True, return_counts=True)
+        often = np.argsort(-times, kind="stable")  # frequent words get small numbers
+        rank = np.empty(len(words), np.int64)
+        rank[often] = np.arange(len(words))
+        lists = [rows.column("doc_id").to_pylist(), rows.column("held_out").to_pylist(), np.concatenate([n for _, _, n in parts]).tolist()]
+        key = (TaskContext.get().partitionId() << 32) + number
+        return pa.record_batch([[key], *([x] for x in lists), [packed(rank[place])], [packed(words[often])]],
+                               schema=pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+                                                 ("n_tokens", pa.list_(pa.int64())), ("tokens", pa.binary()), ("words", pa.binary())]))
+
+    for part in by_size(batches):
+        tokens, first = _token_hashes(part.column("text"))
+        parts.append((part, tokens, np.diff(first)))
+        size += part.column("text").nbytes
+        if size >= limit:
+            yield block()
+            parts, size, number = [], 0, number + 1
+    if parts:
+        yield block()
 
 
-class Lookup:
-    """Places of 64-bit keys in a sorted list, -1 if missing."""
+class Grams(NamedTuple):
+    """N-grams of a block by history. ``at`` are the places of their last words in the texts."""
 
-    def __init__(self, keys: np.ndarray) -> None:
-        self.keys = keys
+    at: np.ndarray
+    history: np.ndarray
+    #: The history of each place, and for places with a listed n-gram (``listed``) that n-gram.
+    place: np.ndarray
+    listed: np.ndarray
+    entry: np.ndarray
+    #: For each listed n-gram its history's number and its last word in one value.
+    found: np.ndarray
 
-    def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(wanted), -1)
-        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[place] == wanted, place, -1)
 
+def _pair_keys(tokens: np.ndarray) -> np.ndarray:
+    return mix(tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + (tokens[1:] & _WORD_MASK))
 
-def _pairs_and_triples(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First token, key, history and shorter n-gram of all pairs, then of all triples, within texts."""
-    shorter, inside = tokens, tokens != END
-    for size in (2, 3):
-        keys = window_hashes(tokens.view(np.uint64), size).view(np.int64)
-        at = np.flatnonzero(inside[: len(keys)])
-        yield at, keys[at], shorter[:-1][at], shorter[1:][at]
-        shorter, inside = keys, inside[:-1] & inside[1:]
 
+def list_grams(tokens: np.ndarray, size: int, table: np.ndarray | None) -> Grams:
+    inside = tokens != END.view(np.uint64)
+    if size == 1:
+        at, history, last = np.arange(len(tokens)), tokens, np.zeros(len(tokens), np.uint64)
+        listed = np.ones(len(at), bool)
+    elif size == 2:
+        at = np.flatnonzero(inside[:-1]) + 1
+        history, last, listed = tokens[at - 1], tokens[at], np.ones(len(at), bool)
+    else:
+        pairs = _pair_keys(tokens)
+        often = has_bit(table, pairs)
+        at = np.flatnonzero(inside[:-2] & inside[1:-1] & often[:-1]) + 2
+        history, last, listed = pairs[at - 2], tokens[at], often[at - 1]
+    history, place = np.unique(history, return_inverse=True)
+    found, entry = np.unique(((place.astype(np.uint64) << WORD_BITS) | (last & _WORD_MASK))[listed], return_inverse=True)
+    return Grams(at, history, place, listed, entry, found)
 
-def _count_grams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+
+def _tokens(row: dict) -> np.ndarray:
+    return unpacked(row["words"])[unpacked(row["tokens"]).astype(np.int64)]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        found = [list(_pairs_and_triples(_token_hashes(part.column("text"))[0]))[size - 2][1:] for part in by_size([batch])]
-        if found:
-            keys, history, shorter = (np.concatenate(x) for x in zip(*found))
-            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield pa.record_batch([keys, history[first], shorter[first], counts], names=["token", "history", "shorter", "n"])
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
-def learn_costs(training: DataFrame, words: DataFrame, total: int, distinct: int, folder: str) -> DataFrame:
-    """What each known word and n-gram adds to a text's score: token, n, is_word, base, extra.
+LISTS = "part long, block long, history binary, follow binary, last binary, times binary"
 
-    base is a word's log10 probability beyond that of an unknown word; extra is what
-    failure arcs out of the n-gram, and the arc that it may have itself, add to it.
-    """
-    chance = (F.col("n") + ADDED) / F.lit(total + ADDED * (distinct + 1))
-    lower = words.select("token", "n", chance.alias("p"), F.lit(0.0).alias("saved"))
-    parts = []
-    for size in (2, 3):
-        counted = training.mapInArrow(lambda b, size=size: _count_grams(b, size), "token long, history long, shorter long, n long")
-        grams = counted.groupBy("token").agg(F.first("history").alias("history"), F.first("shorter").alias("shorter"), F.sum("n").alias("n"))
-        arcs = storage.keep(
-            grams.where(F.col("n") >= MIN_GRAM)
-            .join(lower.select(F.col("token").alias("history"), F.col("n").alias("times")), "history")
-            .join(lower.select(F.col("token").alias("shorter"), F.col("p").alias("shorter_p")), "shorter")
-            .select("token", "history", "n", "shorter_p", ((F.col("n") - DISCOUNT) / F.col("times")).alias("p")),
-            f"{folder}/arcs-{size}",
-        )
-        left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("p", "shorter_p")]
-        backoff = storage.keep(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("backoff")), f"{folder}/backoff-{size}")
-        parts.append(lower.join(backoff.withColumnRenamed("history", "token"), "token", "left").select(
-            "token", "n", F.lit(size == 2).alias("is_word"),
-            (F.log10(F.col("p") / F.lit(ADDED / (total + ADDED * (distinct + 1)))) if size == 2 else F.lit(0.0)).alias("base"),
-            (F.col("saved") + F.coalesce("backoff", F.lit(0.0))).alias("extra"),
-        ))
-        saved = F.log10(F.col("p") / F.col("shorter_p")) - F.col("backoff")
-        lower = arcs.join(backoff, "history").select("token", "n", "p", saved.alias("saved"))
-    parts.append(lower.select("token", "n", F.lit(False).alias("is_word"), F.lit(0.0).alias("base"), F.col("saved").alias("extra")))
-    return storage.keep(parts[0].union(parts[1]).union(parts[2]), f"{folder}/costs")
-
-
-def _score(batches: Iterator[pa.RecordBatch], keys: np.ndarray, is_word: np.ndarray, base: np.ndarray, extra: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums over the listed words and n-grams of each text, and the list of its others."""
-    find = Lookup(keys)
-    is_word, base, extra = (np.append(x, 0) for x in (is_word, base, extra))  # the last for those not listed
-    for batch in by_size(batches):
-        tokens, first = _token_hashes(batch.column("text"))
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        grams = [(at, key) for at, key, _, _ in _pairs_and_triples(tokens)]
-        wanted = np.concatenate([tokens, *(key for _, key in grams)])
-        doc = np.concatenate([doc, *(doc[at] for at, _ in grams)])
-        place = find(wanted)
-        rare = np.flatnonzero(place < 0)
-        rare = rare[np.argsort(doc[rare], kind="stable")]
-        borders = np.searchsorted(doc[rare], np.arange(batch.num_rows + 1)).astype(np.int32)
-        known, base_part, extra_part = (np.bincount(doc, x[place], batch.num_rows) for x in (is_word, base, extra))
+
+def _list_block(batches: Iterator[pa.RecordBatch], size: int, parts: int, table: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each block with their number in training texts, cut into ``parts`` ranges of histories."""
+    for row in _rows(batches):
+        grams = list_grams(_tokens(row), size, table.value if table else None)
+        trained = np.repeat(~np.array(row["held_out"], bool), row["n_tokens"])
+        times = np.bincount(grams.entry, trained[grams.at[grams.listed]], len(grams.found)).astype(np.uint64)
+        owner = (grams.found >> WORD_BITS).astype(np.int64)
+        follow = np.bincount(owner, minlength=len(grams.history))
+        cuts = np.searchsorted(grams.history, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
+        cuts = np.concatenate([[0], cuts, [len(grams.history)]])
+        inner = np.searchsorted(owner, cuts)
+        for part in np.flatnonzero(np.diff(cuts)).tolist():
+            own, entries = slice(cuts[part], cuts[part + 1]), slice(inner[part], inner[part + 1])
+            steps = np.diff(grams.history[own], prepend=np.uint64(0))
+            lists = [steps, follow[own], grams.found[entries] & _WORD_MASK, times[entries]]
+            yield pa.record_batch([[part], [row["block"]], *([packed(x)] for x in lists)], names=["part", "block", "history", "follow", "last", "times"])
+
+
+ANSWERS = "block long, size long, part long, counts binary, passed binary, tokens long, distinct long, kept array<long>"
+
+
+def _answer_part(part: int, rows: list[dict], size: int) -> Iterator[pa.RecordBatch]:
+    histories = [np.cumsum(unpacked(r["history"]), dtype=np.uint64) for r in rows]
+    follow = [unpacked(r["follow"]).astype(np.int64) for r in rows]
+    history, place = np.unique(np.concatenate(histories), return_inverse=True)
+    owner = np.repeat(place, np.concatenate(follow)).astype(np.uint64)
+    found, entry = np.unique((owner << WORD_BITS) | np.concatenate([unpacked(r["last"]) for r in rows]), return_inverse=True)
+    counts = np.bincount(entry, np.concatenate([unpacked(r["times"]) for r in rows]), len(found)).astype(np.uint64)
+    tokens, distinct = int(counts.sum()), int((counts > 0).sum())
+    if size > 1:
+        counts[counts < MIN_GRAM] = 0
+    arcs = np.flatnonzero(counts)
+    owner = (found[arcs] >> WORD_BITS).astype(np.int64)
+    # twice what the arcs of each history take, a whole number
+    passed = np.bincount(owner, 2 * counts[arcs].astype(np.float64) - 2 * DISCOUNT, len(history)).astype(np.uint64)
+    kept = mix(history[owner] * np.uint64(0x9E3779B97F4A7C15) + (found[arcs] & _WORD_MASK)).view(np.int64) if size == 2 else []
+    i = j = 0
+    for r, own in zip(rows, follow):
+        n, m = len(own), int(own.sum())
+        answer = [packed(counts[entry[j : j + m]]), packed(passed[place[i : i + n]])]
         yield pa.record_batch(
-            [
-                batch.column("doc_id"), batch.column("held_out"), np.diff(first), known.astype(np.int64), base_part, extra_part,
-                pa.ListArray.from_arrays(borders, wanted[rare]),
-            ],
-            names=["doc_id", "held_out", "n_tokens", "known", "base", "extra", "rare"],
+            [[r["block"]], [size], [part], *([x] for x in answer), [0 if i else tokens], [0 if i else distinct], pa.array([[] if i else kept], pa.list_(pa.int64()))],
+            names=["block", "size", "part", "counts", "passed", "tokens", "distinct", "kept"],
         )
+        i, j = i + n, j + m
 
 
-def score_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """Score all ``docs`` (doc_id, text, held_out), learning from those that are not held out."""
-    training = docs.where("not held_out").select("text")
-    words = storage.keep(
-        training.mapInArrow(_count_words, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), f"{folder}/words"
-    )
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    costs = learn_costs(training, words, total, distinct, folder)
-    often = F.col("n") >= max(2, total * LIST_SHARE)
-    listed = costs.where(often).orderBy("token").select("token", F.col("is_word").cast("double"), "base", "extra").toArrow()
-    columns = [column.to_numpy() for column in listed.columns]
-    parts = storage.keep(
-        docs.select("doc_id", "held_out", "text")
-        .mapInArrow(
-            lambda b: _score(b, *columns),
-            "doc_id long, held_out boolean, n_tokens long, known long, base double, extra double, rare array<long>",
+def _answer(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Totals over all blocks, for the lists of one range of histories after the other."""
+    rows: list[dict] = []
+    for row in _rows(batches):
+        if rows and rows[0]["part"] != row["part"]:
+            yield from _answer_part(rows[0]["part"], rows, size)
+            rows = []
+        rows.append(row)
+    if rows:
+        yield from _answer_part(rows[0]["part"], rows, size)
+
+
+def walk(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, after_word: np.ndarray, after_pair: np.ndarray) -> np.ndarray:
+    """Probability of each token on the automaton's path through the texts.
+
+    ``words`` are the probabilities without history, ``pairs`` and ``triples`` what the arcs
+    of longer histories add. The state is carried along as the weights of its two failure
+    arcs, ``after_pair`` and ``after_word``; both are 1 after the end of a text.
+    """
+    out = np.empty(len(words))
+    from_pair = from_word = 1.0
+    for low in range(0, len(words), 1 << 16):
+        part = slice(low, low + (1 << 16))
+        path = []
+        for word, pair, triple, next_pair, next_word in zip(*(x[part].tolist() for x in (words, pairs, triples, after_pair, after_word))):
+            path.append(triple + from_pair * (pair + from_word * word))
+            from_pair, from_word = next_pair, next_word
+        out[part] = path
+    return out
+
+
+def _score_block(row: dict, answers: pa.Table, table: np.ndarray, total: int, distinct: int) -> pa.Table:
+    tokens, ends = _tokens(row), np.cumsum(row["n_tokens"])
+    answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
+    sizes = answers.column("size").to_numpy()
+    times, own, left = [], [], []
+    for size in (1, 2, 3):
+        grams = list_grams(tokens, size, table)
+        counts, passed = (
+            np.concatenate([np.empty(0), *(unpacked(answers.column(c)[i].as_py()) for i in np.flatnonzero(sizes == size).tolist())]) for c in ("counts", "passed")
         )
-        .withColumn("row", F.monotonically_increasing_id()),
-        f"{folder}/parts",
-    )
-    rare = (
-        parts.select("row", F.explode("rare").alias("token"))
-        .join(costs.where(~often), "token")
-        .groupBy("row")
-        .agg(F.sum(F.col("is_word").cast("long")).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("extra").alias("rare_extra"))
-    )
-    unknown = float(np.log10(ADDED / (total + ADDED * (distinct + 1))))
-    base = F.col("n_tokens") * F.lit(unknown) + F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("extra") + F.coalesce("rare_extra", F.lit(0.0))).alias("score"),
+        here = np.zeros(len(tokens))
+        here[grams.at[grams.listed]] = counts[grams.entry]
+        times.append(here)
+        if size > 1:
+            before = np.concatenate([[0.0], times[size - 2][:-1]])  # how often the history was seen
+            own.append(np.where(here > 0, (here - DISCOUNT) / np.maximum(before, 1), 0))
+            share = np.ones(len(tokens))
+            share[grams.at - 1] = 1 - passed[grams.place] / 2 / np.maximum(before[grams.at], 1)
+            left.append(share)
+    word = (times[0] + ADDED) / (total + ADDED * (distinct + 1))
+    starts = ends - np.array(row["n_tokens"])
+    chances = walk(word, own[0], own[1], left[0], left[1])
+    known, base, score = (np.add.reduceat(x, starts) for x in ((times[0] > 0).astype(np.int64), np.log10(word), np.log10(chances)))
+    return pa.table([pa.array(row["doc_id"], pa.int64()), row["held_out"], row["n_tokens"], known, base, score],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+
+def score_documents(docs: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Score all ``docs`` (doc_id, text, held_out), learning from those that are not held out."""
+    texts = docs.select("doc_id", "text", "held_out")
+    blocks = storage.keep(texts.mapInArrow(lambda b: _write_blocks(b, block_bytes), BLOCK), f"{folder}/blocks")
+    parts = max(1, blocks.count())
+    answers, table = [], None
+    for size in (1, 2, 3):
+        lists = blocks.mapInArrow(lambda b, size=size, table=table: _list_block(b, size, parts, table), LISTS)
+        sorted_lists = lists.repartition(parts, "part").sortWithinPartitions("part", "block")
+        answers.append(storage.keep(sorted_lists.mapInArrow(lambda b, size=size: _answer(b, size), ANSWERS), f"{folder}/answers-{size}"))
+        if size == 2:
+            table = bit_table(answers[-1].select(F.explode("kept").alias("key")))
+    total, distinct = answers[0].agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def score(block: pa.Table, own: pa.Table) -> pa.Table:
+        return _score_block(block.to_pylist()[0], own, table.value, total, distinct)
+
+    given = reduce(DataFrame.union, answers).select("block", "size", "part", "counts", "passed")
+    scored = blocks.groupBy("block").cogroup(given.groupBy("block")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

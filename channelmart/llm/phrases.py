@@ -107,7 +107,8 @@ def _phrase_keys(word: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
-def _known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the table: never false for one that is."""
     place = keys & np.uint64(TABLE_BITS - 1)
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
@@ -130,7 +131,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], size: int, frequent: Broad
         begins = (index + size <= after[chunk]) & (tail[chunk] | (index < after[chunk] - OVERLAP))
         if size > 1:
             shorter = _phrase_keys(word, size - 1)
-            known = _known(frequent.value, shorter)
+            known = has_bit(frequent.value, shorter)
             begins = begins[: len(known) - 1] & known[:-1] & known[1:]
         at = np.flatnonzero(begins)
         times = batch.column("times").to_numpy()[chunk[at]]
@@ -153,7 +154,7 @@ def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([_extend(shorter, last).view(np.int64), *batch.columns], names=["key", *batch.schema.names])
 
 
-def _bit_table(phrases: DataFrame) -> Broadcast:
+def bit_table(phrases: DataFrame) -> Broadcast:
     """A bit for each phrase, at the place that the low bits of its key name."""
     slot = F.col("key").bitwiseAND(TABLE_BITS - 1) + 1
     parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
@@ -175,7 +176,7 @@ def count_phrases(docs: DataFrame, folder: str, least: int = LEAST) -> tuple[Dat
     words = words.where(F.col("n") >= least)
     levels = [words]
     for size in range(2, LONGEST + 1):
-        frequent = _bit_table(levels[-1])
+        frequent = bit_table(levels[-1])
         counted = chunks.mapInArrow(lambda b, size=size, f=frequent: _count_phrases(b, size, f), "shorter long, last long, n long")
         found = counted.groupBy("shorter", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         keyed = found.mapInArrow(_add_keys, "key long, shorter long, last long, n long")

@@ -109,12 +109,9 @@ def _plain_model(texts):
     def chance(history, word):
         if not history:
             return (counts[0][(word,)] + 0.1) / (total + 0.1 * (len(counts[0]) + 1))
-        gram = (*history, word)
-        if gram in kept[len(history)]:
-            return (kept[len(history)][gram] - 0.5) / counts[len(history) - 1][history]
-        after = [g[-1] for g in kept[len(history)] if g[:-1] == history]
-        left = 1 - sum(chance(history, w) for w in after)
-        return chance(history[1:], word) * (left / (1 - sum(chance(history[1:], w) for w in after)) if after else 1)
+        seen = counts[len(history) - 1][history]
+        arcs = {g[-1]: (n - 0.5) / seen for g, n in kept[len(history)].items() if g[:-1] == history}
+        return arcs.get(word, 0) + (1 - sum(arcs.values())) * chance(history[1:], word)
 
     return chance, counts[0]
 
@@ -126,10 +123,9 @@ def test_bands_tell_labelled_bad_texts_from_good_ones(spark, sf001, scratch_dir)
     assert sum(kept[0]) < 0.35 * len(kept[0]) and sum(kept[1]) > 0.85 * len(kept[1])
 
 
-@pytest.mark.parametrize("share", [backoff_lm.LIST_SHARE, 0.02, 1.0])
-def test_scores_equal_those_of_all_ngrams_seen_twice(spark, scratch_dir, monkeypatch, share):
-    """Made-up texts; rare pairs count as well as frequent ones, wherever their costs are kept."""
-    monkeypatch.setattr(backoff_lm, "LIST_SHARE", share)
+@pytest.mark.parametrize("block_bytes", [backoff_lm.BLOCK_BYTES, 300, 1])
+def test_scores_equal_those_of_all_ngrams_seen_twice(spark, scratch_dir, block_bytes):
+    """Made-up texts; rare pairs count as well as frequent ones, however the texts are cut into blocks."""
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.5, rng.integers(0, 30)) % 40) for _ in range(60)]
     texts += ["filler " * 6000, "rare pair here", "a rare pair here"]
@@ -138,7 +134,7 @@ def test_scores_equal_those_of_all_ngrams_seen_twice(spark, scratch_dir, monkeyp
         unseen = chance(history, "never seen")
         assert sum(chance(history, w) for (w,) in words) + unseen == pytest.approx(1)
     rows = [(i, text, False) for i, text in enumerate(texts)] + [(900, "the rare pair never w1 w1 w2", True)]
-    got = backoff_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), scratch_dir + "/lm")
+    got = backoff_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), scratch_dir + "/lm", block_bytes)
     score = {r.doc_id: r.score for r in got.collect()}
     for i, text, _ in rows:
         tokens = [*text.split(), None]
