@@ -168,7 +168,7 @@ def _list_block(batches: Iterator[pa.RecordBatch], size: int, parts: int, table:
         times = np.bincount(grams.entry, trained[grams.at[grams.listed]], len(grams.found)).astype(np.uint64)
         owner = (grams.found >> WORD_BITS).astype(np.int64)
         follow = np.bincount(owner, minlength=len(grams.history))
-        cuts = np.searchsorted(grams.history, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
+        cuts = np.searchsorted(grams.history, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
         cuts = np.concatenate([[0], cuts, [len(grams.history)]])
         inner = np.searchsorted(owner, cuts)
         for part in np.flatnonzero(np.diff(cuts)).tolist():
