@@ -121,7 +121,8 @@ def judge_documents(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
         low, middle, high = (F.col(f"{c}_at")[i] for i in range(3))
         reach = REACH * F.greatest(high - low, 0.05 * middle, F.lit(0.01))
         inside = inside & F.col(c).between(low - reach, high + reach)
-    return measured.join(bands, "lang", "left").select(
+    judged = measured.join(F.broadcast(bands), "lang", "left")  # the bands have a row for each language
+    return judged.select(
         "doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), *MEASURES
     )
 
