@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -59,7 +61,7 @@ def _record(row: dict) -> bytes:
         "WARC-Type": "response" if stored else "revisit",
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": "".join((row["url"] or "").split()),
+        "WARC-Target-URI": re.sub(r"\s", lambda space: quote(space[0]), row["url"] or ""),
         "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
         "X-Page-ID": "" if row["page_id"] is None else row["page_id"],
         "Content-Type": "application/http; msgtype=response",
