@@ -86,10 +86,8 @@ def fct_messages(stg: DataFrame) -> DataFrame:
 def fct_from_dimensions(stg: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """The message fact by left joins of staged rows to stored dimension tables.
 
-    Used when the dimensions are tables of their own (a refresh). The date
-    dimension is bounded by the calendar and is broadcast after a row check;
-    the channel dimension is broadcast when its checked size allows, otherwise
-    it is a shuffle join.
+    Used when the dimensions are tables of their own (a refresh). Adaptive
+    execution picks each join by the size it finds.
     """
     dc = channels.select("channel_name", "channel_category")
     dd = dates.select("date_key")

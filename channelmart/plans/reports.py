@@ -191,7 +191,7 @@ def approx_views_quantiles_by_channel(spark: SparkSession, tables_dir: str, fact
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10, fact_dir: str | None = None) -> DataFrame:
-    """Top product texts counted by text hash."""
+    """Top product texts by estimated counts."""
     return approx.approx_top_products(_fact(spark, tables_dir, fact_dir), k)
 
 
