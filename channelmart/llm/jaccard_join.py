@@ -13,13 +13,16 @@ least 0.8. The join is exact and runs in these steps:
 4. What these bounds leave connected meets once more, each class once, and its sorted
    shingle arrays are intersected.
 
+A tile or a connected group that is too large for one task is cut into blocks of similar size,
+and every two blocks that may hold links are compared in a task of their own.
+
 A text without words has no shingle and links with nothing. Rows without doc_id link with
 nothing and get a null component. Rows that repeat a doc_id are texts of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -41,6 +44,12 @@ MAX_FREQUENT = 1 << 18
 COUNTED_PARTS, REPEATED = 8, 3
 #: Bits of the broadcast filter on document ids: 8 MB.
 FILTER_BITS = 1 << 26
+#: Bytes of one group that a task takes. Larger groups are compared block by block.
+GROUP_BYTES = 1 << 26
+#: Classes that name a tile too large to be read as a whole.
+NAMING_CLASSES = 1024
+#: What the comparing steps return: linked classes, or a member of a group that was too large, without ``b``.
+LINKS = "a long, b long, group long"
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,37 +116,60 @@ def _file(batches: Iterator[pa.RecordBatch], shingle: np.ndarray, texts: np.ndar
         yield pa.record_batch([chosen, np.repeat(_set_class(sets, borders)[single], filed)], names=["shingle", "class"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Consecutive rows with one key, from batches sorted by it; many small groups come as one table."""
+def _groups(batches: Iterator[pa.RecordBatch], key: str, limit: int | None) -> Iterator[tuple[pa.Table, bool]]:
+    """Consecutive rows with one key, from batches sorted by it; many small groups come as one table.
+
+    A group of more than ``limit`` bytes comes in pieces, each with True.
+    """
     rest: list[pa.RecordBatch] = []
+    large = None
     for batch in batches:
+        if large is not None and batch.num_rows:
+            more = int(np.searchsorted(batch.column(key).to_numpy(), large, "right"))
+            if more:
+                yield pa.Table.from_batches([batch.slice(0, more)]), True
+            batch = batch.slice(more)
         if not batch.num_rows:
             continue
+        large = None
         keys = batch.column(key).to_numpy()
         last = int(np.searchsorted(keys, keys[-1]))
         if rest and rest[0].column(key)[0].as_py() != keys[0].item():
-            yield pa.Table.from_batches(rest)
+            yield pa.Table.from_batches(rest), False
             rest = []
         if last:
-            yield pa.Table.from_batches([*rest, batch.slice(0, last)])
+            yield pa.Table.from_batches([*rest, batch.slice(0, last)]), False
             rest = []
         rest.append(batch.slice(last))
+        if limit is not None and sum(b.nbytes for b in rest) > limit:
+            yield pa.Table.from_batches(rest), True
+            rest, large = [], keys[-1]
     if rest:
-        yield pa.Table.from_batches(rest)
+        yield pa.Table.from_batches(rest), False
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of shingles that several classes share; the tile's key stands for its set of classes."""
-    for table in _groups(batches, "shingle"):
+def _tiles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows of shingles that several classes share; the tile's key stands for its set of classes.
+
+    The first classes stand for a very large set. Sets that begin alike then share a tile,
+    which adds comparisons and loses none.
+    """
+    named, name = None, np.uint64(0)
+    for table, large in _groups(batches, "shingle", limit):
         shingle, of = table.column("shingle").to_numpy(), table.column("class").to_numpy()
         new = np.ones(len(of), bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (of[1:] != of[:-1])
         shingle, of = shingle[new], of[new]
+        if large:
+            if named != shingle[0]:
+                named, name = shingle[0], mix(mix(of[:NAMING_CLASSES].astype(np.uint64)).sum(keepdims=True))
+            yield pa.record_batch([np.repeat(name.view(np.int64), len(of)), of], names=["group", "class"])
+            continue
         first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
         count = np.diff(first, append=len(of))
         key = np.repeat(mix(np.add.reduceat(mix(of.astype(np.uint64)), first)).view(np.int64), count)
         shared = np.repeat(count > 1, count)
-        yield pa.record_batch([key[shared], of[shared]], names=["tile", "class"])
+        yield pa.record_batch([key[shared], of[shared]], names=["group", "class"])
 
 
 class Bitmaps:
@@ -204,10 +236,22 @@ def spanning_links(size: np.ndarray, maps: list[bytes], sets: list[np.ndarray] |
     return found
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _found(a: list[int], b: list[int]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(len(a), pa.int64())], names=["a", "b", "group"])
+
+
+def _postponed(table: pa.Table) -> pa.RecordBatch:
+    of, group = table.column("class").to_numpy(), table.column("group").to_numpy()
+    return pa.record_batch([of, pa.nulls(len(of), pa.int64()), group], names=["a", "b", "group"])
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.RecordBatch]:
     """Links within each tile that sizes and bitmaps allow."""
-    for table in _groups(batches, "tile"):
-        tile, of, size = (table.column(c).to_numpy() for c in ("tile", "class", "n_shingles"))
+    for table, large in _groups(batches, "group", limit):
+        if large:
+            yield _postponed(table)
+            continue
+        tile, of, size = (table.column(c).to_numpy() for c in ("group", "class", "n_shingles"))
         maps = table.column("bitmap").to_pylist()
         first = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]])).tolist()
         a, b = [], []
@@ -215,13 +259,16 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for one, other in spanning_links(size[low:high], maps[low:high]):
                 a.append(of[low + one])
                 b.append(of[low + other])
-        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        yield _found(a, b)
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Smallest document that each class of a candidate group reaches by true links."""
-    for table in _groups(batches, "root"):
-        roots, of, ids = (table.column(c).to_numpy() for c in ("root", "class", "doc_id"))
+def _verify(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.RecordBatch]:
+    """True links within each group of candidates."""
+    for table, large in _groups(batches, "group", limit):
+        if large:
+            yield _postponed(table)
+            continue
+        group, of = (table.column(c).to_numpy() for c in ("group", "class"))
         sets: list[np.ndarray] = []
         maps: list[bytes] = []
         classes: list[np.ndarray] = []
@@ -232,21 +279,66 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes.append(_set_class(hashes, borders))
         own = np.concatenate(classes) == of  # a repeated doc_id also brings its other texts
         size = np.array([len(s) for s in sets])
-        least = ids.copy()
-        first = np.flatnonzero(np.concatenate([[True], roots[1:] != roots[:-1]])).tolist()
-        for low, high in zip(first, [*first[1:], len(roots)]):
+        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])).tolist()
+        a, b = [], []
+        for low, high in zip(first, [*first[1:], len(group)]):
             members = low + np.flatnonzero(own[low:high])
-            group = {int(i): [int(i)] for i in members}
             for one, other in spanning_links(size[members], [maps[i] for i in members], [sets[i] for i in members]):
-                into, from_ = group[int(members[one])], group[int(members[other])]
-                if into is not from_:
-                    into += from_
-                    for i in from_:
-                        group[i] = into
-            for i in members.tolist():
-                if group[i][0] == i:
-                    least[group[i]] = ids[group[i]].min()
-        yield pa.record_batch([of[own], least[own]], names=["class", "component_id"])
+                a.append(of[members[one]])
+                b.append(of[members[other]])
+        yield _found(a, b)
+
+
+def block_pairs(members: DataFrame, bytes_per_shingle: float, limit: int) -> DataFrame:
+    """``members`` (group, class, n_shingles) once for each pair of blocks to compare, which is its new group.
+
+    Linked classes are in one size band or in two neighbouring ones. A band is cut into blocks of
+    half of ``limit`` by a hash, and every two blocks of such bands meet. One group's rows are
+    never gathered in a single task.
+    """
+    # sizes of linked classes differ by a factor of 1.25 at most
+    banded = members.withColumn("band", F.floor(F.log("n_shingles") / F.log(F.lit(1.3))))
+    weight = F.sum(F.col("n_shingles") * bytes_per_shingle + 100)
+    bands = banded.groupBy("group", "band").agg(F.ceil(weight / (limit / 2)).alias("blocks"))
+    near = bands.select(
+        "group",
+        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
+        F.col("band").alias("other_band"),
+        F.col("blocks").alias("other_blocks"),
+    )
+    others = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
+    met = banded.join(bands, ["group", "band"]).join(near, ["group", "band"]).withColumn("other", others)
+    mine = F.struct("band", F.pmod(F.xxhash64("class"), "blocks").alias("block"))
+    other = F.struct(F.col("other_band").alias("band"), F.col("other").alias("block"))
+    pair = F.xxhash64("group", F.least(mine, other), F.greatest(mine, other))
+    return met.select(pair.alias("group"), *[c for c in members.columns if c != "group"])
+
+
+def _links(
+    members: DataFrame,
+    sizes: DataFrame,
+    described: Callable[[DataFrame], DataFrame],
+    compare: Callable[[Iterator[pa.RecordBatch], int | None], Iterator[pa.RecordBatch]],
+    bytes_per_shingle: float,
+    limit: int,
+    folder: str,
+) -> DataFrame:
+    """Links (a, b) that ``compare`` finds within each group of ``members`` (group, class).
+
+    ``described`` adds what it compares. Groups over ``limit`` bytes follow in blocks.
+    """
+
+    def run(rows: DataFrame, most: int | None) -> DataFrame:
+        grouped = described(rows).repartition("group").sortWithinPartitions("group")
+        return grouped.mapInArrow(lambda batches: compare(batches, most), LINKS)
+
+    found = storage.keep(run(members, limit), folder)
+    links = found.where("b is not null").select("a", "b")
+    large = found.where("b is null").select("group", F.col("a").alias("class")).distinct()
+    if large.isEmpty():
+        return links
+    blocks = block_pairs(large.join(sizes, "class"), bytes_per_shingle, limit).select("group", "class")
+    return links.union(run(blocks, None).select("a", "b"))
 
 
 def may_be_among(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
@@ -266,7 +358,7 @@ def may_be_among(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> Dat
     return marked.select(*docs.columns, F.coalesce(is_set, F.lit(False)).alias("among"))
 
 
-def link_documents(docs: DataFrame, folder: str) -> DataFrame:
+def link_documents(docs: DataFrame, folder: str, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of each row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shingle, texts = frequent_shingles(docs)
@@ -274,25 +366,28 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
         docs.mapInArrow(_describe, "doc_id long, n_shingles long, class long, bitmap binary"), f"{folder}/described"
     )
     filed = docs.select("text").mapInArrow(lambda b: _file(b, shingle, texts), "shingle long, class long")
-    tiles = filed.repartition("shingle").sortWithinPartitions("shingle", "class").mapInArrow(_tiles, "tile long, class long").distinct()
+    filed = filed.repartition("shingle").sortWithinPartitions("shingle", "class")
+    tiles = filed.mapInArrow(lambda b: _tiles(b, group_bytes), "group long, class long").distinct()
     classes = described.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")
     )
-    candidates = (
-        tiles.join(classes.drop("doc_id"), "class")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(_candidates, "a long, b long")
+    sizes = classes.select("class", "n_shingles")
+    candidates = _links(
+        tiles, sizes, lambda rows: rows.join(classes.drop("doc_id"), "class"), _candidates, 0.25, group_bytes, f"{folder}/candidates"
     )
-    groups = connected_components(candidates, f"{folder}/candidates").withColumnRenamed("node", "class")
+    groups = connected_components(candidates, f"{folder}/candidate-groups").select(F.col("node").alias("class"), F.col("root").alias("group"))
     members = storage.keep(classes.select("class", "doc_id").join(groups, "class"), f"{folder}/members")
-    linked = (
-        may_be_among(docs, members).where("among").join(members, "doc_id")
-        .repartition("root")
-        .sortWithinPartitions("root")
-        .mapInArrow(_verify, "class long, component_id long")
-    )
-    least = classes.select("class", F.col("doc_id").alias("least")).join(linked.distinct(), "class", "left")
+    wanted = may_be_among(docs, members).where("among").drop("among")
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        ids = rows if "doc_id" in rows.columns else rows.join(members.select("class", "doc_id"), "class")
+        return wanted.join(ids, "doc_id").select("group", "class", "text")
+
+    links = _links(members, sizes, with_texts, _verify, 6, group_bytes, f"{folder}/links")
+    linked = connected_components(links, f"{folder}/linked-groups").join(members.select(F.col("class").alias("node"), "doc_id"), "node")
+    smallest = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    linked = linked.join(smallest, "root").select(F.col("node").alias("class"), "component_id")
+    least = classes.select("class", F.col("doc_id").alias("least")).join(linked, "class", "left")
     return described.join(least, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "least", "doc_id").alias("component_id")
     )
