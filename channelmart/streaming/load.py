@@ -108,9 +108,9 @@ class IncrementalLoader:
             .join(first.select("path"), "path", "left_semi")
         )
         new = first.join(seen, "path", "left_anti").persist()
+        parsed = lake.parse_files(lake.json_files(new)).persist()  # once for the quarantine and the records
         try:
             self.tables.write(new.select("path", "modified_at"), "seen_paths", batch_id)
-            parsed = lake.parse_files(lake.json_files(new))
             self.tables.write(lake.quarantine(parsed), "quarantine", batch_id)
             records = lake.scan_records(parsed)
             loaded = ingest.read_raw(spark, self.raw_dir, with_load=True).filter(
@@ -140,6 +140,7 @@ class IncrementalLoader:
             prev_d = self.tables.latest_before("daily_totals", DAILY_TOTALS, batch_id)
             self.tables.write(_running_totals(prev_d, by_day, "message_day"), "daily_totals", batch_id)
         finally:
+            parsed.unpersist()
             new.unpersist()
             first.unpersist()
 

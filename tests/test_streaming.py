@@ -144,3 +144,25 @@ def test_stream_load_time_uses_the_load_clock(spark, sf0001, scratch_dir):
     stamps = {r.loaded_at for r in loader.appended().select("loaded_at").distinct().collect()}
     shift = dt.timedelta(hours=3)
     assert stamps and all(start + shift - dt.timedelta(seconds=5) <= t <= end + shift for t in stamps)
+
+
+def test_each_landed_file_is_parsed_once(spark, scratch_dir, monkeypatch):
+    # Made-up landed files, one of them unreadable.
+    rows = [(f"{i}.json", f'{{"message_id": {i}, "channel_name": "shop"}}') for i in range(9)] + [("bad.json", "{")]
+    landed = spark.createDataFrame(rows, "path string, text string").selectExpr(
+        "path", "timestamp'2027-01-01' AS modified_at", "cast(text AS binary) AS content"
+    )
+    parses = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(path):
+        parses.add(1)
+        return True
+
+    parse = lake.parse_files
+    monkeypatch.setattr(lake, "parse_files", lambda files: parse(files.filter(counted("path"))))
+    ingest.create_raw_table(spark, f"{scratch_dir}/raw")
+    loader = IncrementalLoader(spark, f"{scratch_dir}/raw", f"{scratch_dir}/state")
+    loader(landed, 0)
+    assert loader.appended().count() == 9 and loader.quarantined().count() == 1
+    assert parses.value == 10
