@@ -168,6 +168,27 @@ def test_hot_folder_is_split_across_files(spark, scratch_dir):
     assert lake.read_lake(spark, f"{scratch_dir}/lake").count() == 41
 
 
+def test_neighbouring_folders_are_written_together(spark, scratch_dir):
+    times = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id") % 10 * 86_400)  # ten days
+    records = spark.range(400).select(  # made-up records, 20 channels a day
+        F.col("id").alias("message_id"),
+        F.format_string("channel%02d", (F.col("id") / 10).cast("int") % 20).alias("channel_name"),
+        times.alias("message_date"),
+        F.lit("t").alias("message_text"),
+        F.lit(False).alias("has_media"),
+        F.lit(None).cast("string").alias("image_path"),
+        F.lit(1).alias("views"),
+        F.lit(0).alias("forwards"),
+    )
+    lake.write_lake(records, f"{scratch_dir}/lake")
+    files = [(d, f) for d, _, names in os.walk(f"{scratch_dir}/lake/") for f in names if "message_day=" in d]
+    assert len(files) == 200  # one file for each folder and nothing beside it
+    tasks_of_days = {(os.path.basename(os.path.dirname(d)), f.split("-")[1]) for d, f in files}
+    assert len(tasks_of_days) <= 10 + 8  # each of the 8 tasks shares at most one more day
+    assert lake.read_lake(spark, f"{scratch_dir}/lake").exceptAll(records.select(
+        F.to_date("message_date").alias("message_day"), *lake.LAKE_COLUMNS[1:])).isEmpty()
+
+
 def _landed(spark, files):
     when = dt.datetime(2027, 1, 1)
     return spark.createDataFrame(
